@@ -95,6 +95,22 @@ def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return _vincenty(lat1, lon1, lat2, lon2, _distance_km)
 
 
+# Built expressions by (SparkContext, column names).  Assembling the iteration
+# takes a few hundred calls into the JVM; a Column is an unresolved
+# expression, so one built for given column names serves every plan.
+_built: dict[tuple, Column] = {}
+
+
+def geodesic_km_of(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """``geodesic_km`` over four named columns, built once per Spark context."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), lat1, lon1, lat2, lon2)
+    if key not in _built:
+        _built[key] = geodesic_km(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2))
+    return _built[key]
+
+
 def geodesic_converged(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Whether the iteration behind ``geodesic_km`` settled for these points."""
     return _vincenty(lat1, lon1, lat2, lon2, lambda acc: acc["done"])

@@ -236,3 +236,55 @@ label_harmonisation_audit = _report("label_harmonisation_audit")
 same_day_only = _report("same_day_only")
 
 
+
+
+# -- warehouse loads (write below the checkpoint folder) -------------------
+
+def _fresh_warehouse(spark: SparkSession):
+    from carbonledger.plans.warehouse import Warehouse
+    from carbonledger.session import scratch_path
+
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def range_backfill(spark: SparkSession, folder: str, start: str = "2024-04-29",
+                   end: str = "2024-12-31") -> DataFrame:
+    """Load all deliveries of [start, end] into an empty warehouse; table sizes."""
+    from carbonledger.plans.warehouse import backfill
+
+    return backfill(footprint(spark, folder).inputs, _fresh_warehouse(spark), start, end)
+
+
+def daily_load(spark: SparkSession, folder: str, day: str = "2024-05-07") -> DataFrame:
+    """Load one delivery day into a warehouse holding every earlier delivery; row outcomes."""
+    from carbonledger.plans import warehouse as wh
+
+    inputs = footprint(spark, folder).inputs
+    store = _fresh_warehouse(spark)
+    wh.load(inputs, store, "0001-01-01", wh.previous_day(day))
+    return wh.daily_load(inputs, store, day)
+
+
+def load_restart_recovery(spark: SparkSession, folder: str, stop_after: str = "trip_dimension") -> DataFrame:
+    """Interrupt a backfill after one table, rerun it, rerun it again; row and key counts."""
+    from carbonledger.plans import warehouse as wh
+
+    inputs = footprint(spark, folder).inputs
+    store = _fresh_warehouse(spark)
+    try:
+        wh.load(inputs, store, stop_after=stop_after)
+    except wh.Interrupted:
+        pass
+    wh.load(inputs, store)
+    wh.load(inputs, store)
+    return store.key_counts()
+
+
+def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, then export every table as delimited text; data lines written per table."""
+    from carbonledger.plans import warehouse as wh
+    from carbonledger.session import scratch_path
+
+    store = _fresh_warehouse(spark)
+    wh.load(footprint(spark, folder).inputs, store)
+    return wh.export_csv(store, scratch_path(spark, "export"))

@@ -62,7 +62,7 @@ def with_times(rows: DataFrame, inputs: Inputs, time_column: str,
     times are NULL on rejected rows.  An office missing from office_sites is
     taken to be on UTC.
     """
-    zones = inputs.broadcast_if_bounded(office_zones(inputs.table("office_sites")), "office_sites")
+    zones = inputs.broadcast_if_bounded(office_zones(inputs.small("office_sites")), "office_sites")
     joined = rows.join(zones, "site_code", "left")
     zone = F.coalesce(F.col("zone"), F.lit("UTC"))
     parsed = joined.withColumn("local_time", parse_wall_time(F.col(time_column))) \
@@ -136,7 +136,7 @@ def read_trips(inputs: Inputs, raw: DataFrame | None = None) -> FeedRead:
     """Clean trips: one row per id_mission with Paris time, canonical purpose and round_trip flag."""
     parsed = parsed_rows(inputs, TRIPS, raw)
     chosen = choose_versions(parsed, TRIPS, ["site_code", "paris_time", "paris_date"])
-    purposes = inputs.broadcast_if_bounded(label_map_of(inputs.table("label_map"), "purpose"),
+    purposes = inputs.broadcast_if_bounded(label_map_of(inputs.small("label_map"), "purpose"),
                                            "label_map")
     labelled = (chosen.join(purposes, chosen["type_mission"] == purposes["label"], "left")
                 .withColumn("type_mission", F.coalesce(F.col("canonical"), F.lit(OTHER_PURPOSE)))

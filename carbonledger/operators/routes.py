@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonledger.functions.emissions import FLIGHT
-from carbonledger.functions.geodesic import geodesic_km
+from carbonledger.functions.geodesic import geodesic_km_of
 from carbonledger.operators.lookups import first_coordinates, stored_route_distances
 from carbonledger.sources.tables import Inputs
 
@@ -43,9 +43,9 @@ def trip_route_pairs(trips: DataFrame, substitutes: dict[str, str] | None = None
 
 def resolve_routes(pairs: DataFrame, inputs: Inputs) -> DataFrame:
     """Distance and source ('route' or 'coordinates') of each pair; both NULL when unknown."""
-    stored = inputs.broadcast_if_bounded(stored_route_distances(inputs.table("known_routes")),
+    stored = inputs.broadcast_if_bounded(stored_route_distances(inputs.small("known_routes")),
                                          "known_routes")
-    coords = inputs.broadcast_if_bounded(first_coordinates(inputs.table("city_coordinates")),
+    coords = inputs.broadcast_if_bounded(first_coordinates(inputs.small("city_coordinates")),
                                          "city_coordinates")
     c1 = coords.select(F.col("city").alias("departure"), F.col("latitude").alias("lat1"),
                        F.col("longitude").alias("lon1"))
@@ -56,7 +56,7 @@ def resolve_routes(pairs: DataFrame, inputs: Inputs) -> DataFrame:
               .join(c2, "destination", "left"))
     have_coords = F.col("lat1").isNotNull() & F.col("lat2").isNotNull()
     geo = F.when(F.col("stored_km").isNull() & have_coords,
-                 geodesic_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")))
+                 geodesic_km_of("lat1", "lon1", "lat2", "lon2"))
     return joined.select(
         "departure", "destination",
         F.coalesce(F.col("stored_km"), geo).alias("distance_km"),
@@ -79,7 +79,7 @@ def city_distance_matrix(inputs: Inputs) -> DataFrame:
     The output is all pairs by definition, so its size is the square of the
     coordinates lookup; it is meant for that fixed, small table.
     """
-    coords = first_coordinates(inputs.table("city_coordinates"))
+    coords = first_coordinates(inputs.small("city_coordinates"))
     a = coords.select(F.col("city").alias("city_a"), F.col("latitude").alias("lat1"),
                       F.col("longitude").alias("lon1"))
     b = inputs.broadcast_if_bounded(
@@ -87,5 +87,4 @@ def city_distance_matrix(inputs: Inputs) -> DataFrame:
                       F.col("longitude").alias("lon2")), "city_coordinates")
     pairs = a.join(b, F.col("city_a") != F.col("city_b"), "inner")
     return pairs.select("city_a", "city_b",
-                        geodesic_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
-                        .alias("distance_km"))
+                        geodesic_km_of("lat1", "lon1", "lat2", "lon2").alias("distance_km"))

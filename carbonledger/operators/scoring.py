@@ -101,7 +101,7 @@ def score_purchases(items: DataFrame, inputs: Inputs) -> Scored:
     else the catalogue mean; a named model takes its first line under any type
     and is rejected when the catalogue lacks it.
     """
-    catalogue = inputs.table("impact_catalogue")
+    catalogue = inputs.small("impact_catalogue")
     keys = inputs.broadcast_if_bounded(catalogue_keys(catalogue), "impact_catalogue")
     named = ~is_blank(F.col("modele")) & (F.col("modele") != DEFAULT_MODEL)
     keyed = items.withColumns({

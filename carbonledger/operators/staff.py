@@ -32,7 +32,7 @@ def build_staff(inputs: Inputs, roster: DataFrame | None = None) -> DataFrame:
         F.col("fonction_personnel").isNull().alias("f_null"), F.col("fonction_personnel"),
         F.col("dt_naiss").isNull().alias("d_null"), F.col("dt_naiss"))).alias("v")
     one = tagged.groupBy("id_personnel", "site_code").agg(pick)
-    roles = inputs.broadcast_if_bounded(label_map_of(inputs.table("label_map"), "role"), "label_map")
+    roles = inputs.broadcast_if_bounded(label_map_of(inputs.small("label_map"), "role"), "label_map")
     return (one.join(roles, F.col("v.fonction_personnel") == roles["label"], "left")
             .select("id_personnel", "site_code", F.col("canonical").alias("role"),
                     parse_birth_date(F.col("v.dt_naiss")).alias("birth_date")))

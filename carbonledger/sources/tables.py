@@ -48,7 +48,7 @@ def bounded_broadcast(df: DataFrame, bound: int, cache_key: str | None = None) -
     return F.broadcast(df) if row_count_within(df, bound, cache_key) else df
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
+def spread_partitions(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan with fewer partitions than the session's cores over all of them.
 
     Parquet splits at row-group boundaries, so a small feed written as one
@@ -58,11 +58,24 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     than cores and is returned untouched, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if scan_partitions(df, key) >= cores:
         return df
     return df.repartition(cores)
 
 
+_scan_partitions: dict[str, int] = {}
+
+
+def scan_partitions(df: DataFrame, key: str | None = None) -> int:
+    """Number of partitions Spark splits a scan into (planning only, no job)."""
+    if key is not None and key in _scan_partitions:
+        return _scan_partitions[key]
+    n = df.rdd.getNumPartitions()
+    if key is not None:
+        _scan_partitions[key] = n
+    return n
+
+
 @dataclass
 class Inputs:
     """The raw tables of one data set, plus where they were read from."""
@@ -85,7 +98,7 @@ class Inputs:
             path = f"{folder}/{name}.parquet"
             df = spark.read.schema(schema).parquet(path)
             if spread_feeds and name in ("trip_feed", "purchase_feed"):
-                df = spread_partitions(df)
+                df = spread_partitions(df, path)
             frames[name] = df
             locations[name] = path
         return cls(spark, frames, locations)
@@ -109,6 +122,15 @@ class Inputs:
         return row_count_within(self.frames[name], self.bounds.get(name, 10_000),
                                 self.locations.get(name))
 
+    def small(self, name: str) -> DataFrame:
+        """Lookup ``name`` in one partition when it is within bound, else as read.
+
+        Aggregating a lookup that sits in one partition needs no shuffle, which
+        saves a stage per derived lookup in every plan that uses it.
+        """
+        df = self.frames[name]
+        return df.coalesce(1) if self.is_bounded(name) else df
+
     def broadcast_if_bounded(self, derived: DataFrame, *sources: str) -> DataFrame:
         """Hint ``derived`` for broadcast when every lookup it comes from is bounded.
 
