@@ -124,19 +124,24 @@ def top_flight_days(fp: Footprint, k: int = 5, transport: str = FLIGHT) -> DataF
 
 
 def employee_totals(fp: Footprint) -> DataFrame:
-    """Per id_personnel: trip and item emissions (scored records only), 0 when absent."""
-    trips = fp.scored_trips.groupBy("id_personnel").agg(F.sum("ges").alias("trip_ges"),
-                                                        F.count(F.lit(1)).alias("n_trips"))
-    items = fp.scored_purchases.groupBy("id_personnel").agg(F.sum("ges").alias("equipment_ges"),
-                                                            F.count(F.lit(1)).alias("n_items"))
-    both = trips.join(items, "id_personnel", "full_outer")
-    return both.select(
-        "id_personnel",
-        F.coalesce("n_trips", F.lit(0)).alias("n_trips"),
-        F.coalesce("trip_ges", F.lit(0.0)).alias("trip_ges"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        F.coalesce("equipment_ges", F.lit(0.0)).alias("equipment_ges"),
-    ).withColumn("total_ges", F.col("trip_ges") + F.col("equipment_ges"))
+    """Per id_personnel: trip and item emissions (scored records only), 0 when absent.
+
+    Both feeds are reduced to one row per employee and task, stacked and
+    summed; stacking rather than joining keeps a NULL id as one group.
+    """
+    zero, none = F.lit(0.0), F.lit(0).cast("long")
+    trips = fp.scored_trips.groupBy("id_personnel").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.sum("ges").alias("trip_ges"))
+    items = fp.scored_purchases.groupBy("id_personnel").agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("ges").alias("equipment_ges"))
+    stacked = trips.select("id_personnel", "n_trips", "trip_ges", none.alias("n_items"),
+                           zero.alias("equipment_ges")).unionByName(
+        items.select("id_personnel", none.alias("n_trips"), zero.alias("trip_ges"), "n_items",
+                     "equipment_ges"))
+    return (stacked.groupBy("id_personnel")
+            .agg(F.sum("n_trips").alias("n_trips"), F.sum("trip_ges").alias("trip_ges"),
+                 F.sum("n_items").alias("n_items"), F.sum("equipment_ges").alias("equipment_ges"))
+            .withColumn("total_ges", F.col("trip_ges") + F.col("equipment_ges")))
 
 
 def staff_totals(fp: Footprint) -> DataFrame:
