@@ -206,16 +206,13 @@ def train_classifier(found: DataFrame, max_candidates: int = 50_000, steps: int
     return weights
 
 
-def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
-    """(doc_id, spans) for every row: an array of (kind, start, end, certain), by start and then kind.
+def reported(spans: str, weights: np.ndarray | None, least: float = 0.5) -> Column:
+    """Array of (kind, start, end, certain) by start and then kind, from the spans of ``find_spans``.
 
-    Offsets count characters, end exclusive.  ``certain`` spans match a strict pattern; the others
-    are candidates to which the classifier gives a probability of ``least`` or more.  Null and
-    empty texts have no spans.  Repeated rows get equal results.
+    ``certain`` spans match a strict pattern; the others are candidates to which the classifier
+    gives a probability of ``least`` or more.
     """
-    found = stored(docs.select(F.col(doc_id), find_spans(text).alias("spans")), "personal-spans")
-    weights = train_classifier(found)
-    keep = F.col("spans")
+    keep = F.col(spans)
     if weights is not None:
         def likely(span: Column) -> Column:
             odds = F.lit(float(weights[0]))
@@ -223,14 +220,35 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 odds = odds + F.get(span["shape"], F.lit(k)) * w
             return span["votes"].isNull() | (odds >= float(np.log(least / (1 - least))))
 
-        keep = F.filter("spans", likely)
+        keep = F.filter(keep, likely)
     order = F.array(*map(F.lit, KINDS))
     ranked = F.array_sort(F.transform(keep, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"),
         s["kind"].alias("kind"), s["votes"].isNull().alias("certain"))))
-    return found.select(doc_id, F.transform(ranked, lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        s["certain"].alias("certain"))).alias("spans"))
+    return F.transform(ranked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                                                  s["certain"].alias("certain")))
+
+
+def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, spans) for every row, see ``reported``.
+
+    Offsets count characters, end exclusive.  Null and empty texts have no spans.  Repeated rows
+    get equal results.
+    """
+    found = stored(docs.select(F.col(doc_id), find_spans(text).alias("spans")), "personal-spans")
+    return found.select(doc_id, reported("spans", train_classifier(found)).alias("spans"))
+
+
+def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with each span of personal data in ``text`` replaced by its kind, such as <EMAIL>.
+
+    Texts are searched twice, first to train the classifier and then to replace, so that they need no shuffle.
+    """
+    found = stored(docs.select(find_spans(text).alias("spans")).filter(F.exists("spans", lambda s: s["votes"].isNotNull())),
+                   "personal-spans")
+    spans = reported("_spans", train_classifier(found))
+    return docs.withColumn("_spans", find_spans(text)).withColumn("_spans", spans).withColumn(
+        text, masked(text, "_spans")).drop("_spans")
 
 
 def spans_text(spans: Column) -> Column:
