@@ -33,16 +33,16 @@ def build_session(app_name: str = "carbonledger", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or setCheckpointDir).
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that cut lineage or need scratch tables write below it.  It must be
-    set by the cluster (or by a test); nothing here invents a local folder.
+    It is the one named by ``spark.checkpoint.dir`` or setCheckpointDir.  Where neither is
+    set, a folder in the warehouse is used, which all executors share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
