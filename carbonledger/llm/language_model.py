@@ -177,7 +177,7 @@ def train(docs: DataFrame, text: str = "text", depth: int = 5, contexts: int = 1
             F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("n"), F.sum("n").alias("total"))
         rows = rows.filter(F.col("total") * contexts >= total).select("context", "bytes", "n").collect()
         rows.sort()
-        symbols = np.zeros((max(len(rows), d == 0), 256), np.int64)
+        symbols = np.zeros((max(len(rows), int(d == 0)), 256), np.int64)
         for k, (_, byte, n) in enumerate(rows):
             symbols[k, byte] = n
         levels.append((np.array([r[0] for r in rows] or [0] * (d == 0), np.int64), symbols))
