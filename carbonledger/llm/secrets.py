@@ -30,7 +30,8 @@ def _nearest(when: Column, by_start: Window) -> Column:
     """Characters from this span to the nearest one for which ``when`` holds, on either side; null if there is none."""
     before = F.max(F.when(when, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(when, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
-    return F.least(F.greatest(F.col("start") - before, F.lit(0)), F.greatest(after - F.col("end"), F.lit(0)))
+    gaps = [F.when(gap.isNotNull(), F.greatest(gap, F.lit(0))) for gap in (F.col("start") - before, after - F.col("end"))]
+    return F.least(*gaps)  # passes over nulls
 
 
 def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = 300) -> DataFrame:
