@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 REPORTING_ZONE = "Europe/Paris"
 
-_EXACT_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EXACT_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MALFORMED = "malformed_time"
 NONEXISTENT = "nonexistent_time"
@@ -42,17 +42,17 @@ def wall_time_status(local: Column, zone: Column, instant: Column | None = None)
 
     With ``u`` the instant Spark assigns to the wall time: the time was skipped
     (nonexistent) if ``u`` does not read back as the same wall time, and it
-    occurs twice (ambiguous) if the instant one hour later also reads back as
-    that wall time.  Spark assigns the earlier of two instants, so the later
-    one is the only other candidate; the zones served shift by whole hours.
+    occurs twice (ambiguous) if the instant half an hour or an hour later also reads
+    back as that wall time.  Spark assigns the earlier of two instants, and
+    clocks are put back by one of these two amounts.
     """
     instant = utc_instant(local, zone) if instant is None else instant
     back = F.convert_timezone(F.lit("UTC"), zone, instant)
-    later = F.convert_timezone(F.lit("UTC"), zone, instant + F.expr("INTERVAL 1 HOUR"))
+    repeats = [F.convert_timezone(F.lit("UTC"), zone, instant + F.expr(f"INTERVAL {m} MINUTE")) == local for m in (30, 60)]
     return (
         F.when(local.isNull(), F.lit(MALFORMED))
         .when(back != local, F.lit(NONEXISTENT))
-        .when(later == local, F.lit(AMBIGUOUS))
+        .when(repeats[0] | repeats[1], F.lit(AMBIGUOUS))
     )
 
 

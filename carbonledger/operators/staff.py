@@ -9,7 +9,7 @@ from carbonledger.functions.text import site_from_path
 from carbonledger.operators.lookups import label_map_of
 from carbonledger.sources.tables import Inputs
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 STAFF_COLUMNS = ["id_personnel", "site_code", "role", "birth_date"]
 

@@ -1,28 +1,27 @@
 """Incremental, insert-only loading of the star schema into Parquet tables.
 
-A load takes every delivery whose file date lies in a window, cleans and
-scores it once (cutting the lineage with ``checkpoint``), and appends to each
-table only the keys it does not hold yet:
-
-1. date dimension (new Paris days),
-2. staff dimension (rebuilt in full from the rosters),
-3. trip and equipment dimensions (new scored ids),
-4. trip and purchase facts (new ids, scored or not),
-5. route table (new city pairs),
-6. rejects, partitioned by feed and file date and rewritten per partition.
-
-Versions of a record are ordered by file date first, so loading a whole
-window at once gives the tables that loading its days one by one would.  As
-every write appends only missing keys (and rejects replace whole partitions),
-re-running an interrupted or finished load converges to the same tables.
-There is no loop over days: one load is one set of Spark jobs, whatever the
-window.
+A load takes every delivery whose file date lies in a window.  Each feed is cleaned and
+scored once (cutting the lineage with ``checkpoint``) and then written in this order:
+
+1. the delivery date that first brought each id,
+2. date dimension (new Paris days),
+3. trip or equipment dimension (new scored ids),
+4. route table (new city pairs),
+5. rejects, partitioned by feed and file date and rewritten per partition,
+6. facts (new ids, scored or not).
+
+The staff dimension is rebuilt in full from the rosters.  Records whose id came with an earlier
+delivery are left out before step 1, and versions of a record are ordered by file
+date, so loading a window at once gives the tables that loading its days one by one
+gives.  Writes append only missing keys (and rejects replace whole partitions), so re-running an
+interrupted or finished load converges to the same tables.  There is no loop over days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,33 +139,42 @@ def in_window(inputs: Inputs, start: str, end: str) -> Inputs:
 
 
 @dataclass
-class LoadBatch:
-    """One batch cleaned and scored once, with its lineage cut."""
-
-    trip_rows: DataFrame       # every clean trip, with ges and reject_reason
-    purchase_rows: DataFrame   # every clean item, with ges and reject_reason
-    rejects: DataFrame         # rows rejected for time or scoring, with reason
-    routes: DataFrame          # route table of the batch's trips
-    footprint: Footprint
-
-
-def prepare_batch(inputs: Inputs) -> LoadBatch:
-    fp = Footprint(inputs)
-    trip_rows = fp.trip_scoring.rows.checkpoint(eager=True)
-    purchase_rows = fp.purchase_scoring.rows.checkpoint(eager=True)
-    time_rejects = fp.trips_read.rejects.unionByName(fp.purchases_read.rejects)
-    scoring_rejects = [
-        rows.filter(F.col("reject_reason").isNotNull()).select(
-            "source_file", "site_code", F.col(key).alias("record_id"),
-            F.col("reject_reason").alias("reason"), F.lit(None).cast("string").alias("delivered_time"),
-            F.lit(feed).alias("feed"), "file_date")
-        for rows, key, feed in ((trip_rows, "id_mission", "trip"),
-                                (purchase_rows, "id_materielinfo", "purchase"))]
-    rejects = time_rejects.select(*REJECT_COLUMNS)
-    for r in scoring_rejects:
-        rejects = rejects.unionByName(r)
-    routes = build_routes(trip_rows, inputs)
-    return LoadBatch(trip_rows, purchase_rows, rejects, routes, fp)
+class FeedBatch:
+    """One feed's part of a batch, cleaned and scored once, with its lineage cut."""
+
+    feed: str
+    key: str
+    rows: DataFrame      # every clean record not loaded from an earlier delivery, with ges and reject_reason
+    repeated: DataFrame  # the clean records that were
+    read: object         # the parsed feed, for its rejects and duplicates
+
+
+def loaded_earlier(warehouse: Warehouse, feed: str, key: str, rows: DataFrame) -> DataFrame:
+    """Ids of ``rows`` that the warehouse took from a delivery of an earlier date.
+
+    Stored ids are first reduced to those of the batch, so the comparison stays as small as the batch.
+    """
+    known = warehouse.read(f"{feed}_deliveries")
+    if known is None:
+        return rows.select(key).limit(0)
+    known = known.withColumnRenamed("file_date", "loaded_from").join(rows.select(key), key, "left_semi")
+    return rows.join(known, key).filter("loaded_from < file_date").select(key)
+
+
+def prepare_feed(fp: Footprint, warehouse: Warehouse, feed: str) -> FeedBatch:
+    scoring, read, key = ((fp.trip_scoring, fp.trips_read, "id_mission") if feed == "trip" else
+                          (fp.purchase_scoring, fp.purchases_read, "id_materielinfo"))
+    rows = scoring.rows.checkpoint(eager=True)
+    earlier = loaded_earlier(warehouse, feed, key, rows).checkpoint(eager=True)
+    return FeedBatch(feed, key, rows.join(earlier, key, "left_anti"), rows.join(earlier, key, "left_semi"), read)
+
+
+def feed_rejects(batch: FeedBatch) -> DataFrame:
+    """Rows rejected for their time or in scoring, with the reason."""
+    unscored = batch.rows.filter(F.col("reject_reason").isNotNull()).select(
+        "source_file", "site_code", F.col(batch.key).alias("record_id"), F.col("reject_reason").alias("reason"),
+        F.lit(None).cast("string").alias("delivered_time"), F.lit(batch.feed).alias("feed"), "file_date")
+    return batch.read.rejects.select(*REJECT_COLUMNS).unionByName(unscored)
 
 
 class Interrupted(RuntimeError):
@@ -174,37 +182,52 @@ class Interrupted(RuntimeError):
 
 
 def load(inputs: Inputs, warehouse: Warehouse, start: str = DEFAULT_START, end: str = DEFAULT_END,
-         stop_after: str | None = None) -> None:
+         stop_after: str | None = None, inspect: Callable[[FeedBatch], None] | None = None) -> None:
     """Load every delivery with file date in [start, end] into the warehouse.
 
-    Each feed is loaded on its own, so a failure in one does not stop the
-    other; the failure is logged and re-raised at the end.
+    An id belongs to the delivery that first brought it, which is recorded before anything else
+    is written.  Later deliveries of that id change no table; a rerun of the same one completes it.
+
+    Each feed is prepared and loaded on its own and stops at its first failure, which does
+    not stop the other.  Failures are logged and raised at the end.  ``inspect`` is called with each
+    prepared feed before it is written.
     """
-    batch = prepare_batch(in_window(inputs, start, end))
-    steps = [
-        ("date_dimension", lambda: warehouse.append_new(
-            "date_dimension", star.date_dimension(batch.trip_rows, batch.purchase_rows))),
-        ("staff_dimension", lambda: warehouse.overwrite("staff_dimension", batch.footprint.staff)),
-        ("trip_dimension", lambda: warehouse.append_new(
-            "trip_dimension", star.trip_dimension(batch.trip_rows.filter(F.col("reject_reason").isNull())))),
-        ("equipment_dimension", lambda: warehouse.append_new(
-            "equipment_dimension",
-            star.equipment_dimension(batch.purchase_rows.filter(F.col("reject_reason").isNull())))),
-        ("trip_facts", lambda: warehouse.append_new("trip_facts", star.trip_facts(batch.trip_rows))),
-        ("purchase_facts", lambda: warehouse.append_new("purchase_facts",
-                                                        star.purchase_facts(batch.purchase_rows))),
-        ("routes", lambda: warehouse.append_new("routes", batch.routes.select(*ROUTE_COLUMNS))),
-        ("rejects", lambda: warehouse.replace_partitions("rejects", batch.rejects, "feed", "file_date")),
-    ]
+    window = in_window(inputs, start, end)
+    footprint = Footprint(window)
     failures = []
-    for name, step in steps:
-        try:
-            step()
-        except Exception as exc:  # keep loading the other tables; report at the end
-            log.error("loading %s failed: %s", name, exc)
-            failures.append((name, exc))
+
+    def write(name: str, step: Callable[[], None]) -> None:
+        step()
         if stop_after == name:
             raise Interrupted(f"stopped after {name}")
+
+    def load_staff() -> None:
+        write("staff_dimension", lambda: warehouse.overwrite("staff_dimension", footprint.staff))
+
+    def load_feed(feed: str) -> None:
+        batch = prepare_feed(footprint, warehouse, feed)
+        if inspect:
+            inspect(batch)
+        rows, scored = batch.rows, batch.rows.filter(F.col("reject_reason").isNull())
+        name, dimension, facts = (("trip_dimension", star.trip_dimension, star.trip_facts) if feed == "trip" else
+                                  ("equipment_dimension", star.equipment_dimension, star.purchase_facts))
+        deliveries = f"{feed}_deliveries"
+        write(deliveries, lambda: warehouse.append_new(deliveries, rows.select(batch.key, "file_date"), [batch.key]))
+        write("date_dimension", lambda: warehouse.append_new("date_dimension", star.date_dimension(rows)))
+        write(name, lambda: warehouse.append_new(name, dimension(scored)))
+        if feed == "trip":
+            write("routes", lambda: warehouse.append_new("routes", build_routes(rows, window).select(*ROUTE_COLUMNS)))
+        write("rejects", lambda: warehouse.replace_partitions("rejects", feed_rejects(batch), "feed", "file_date"))
+        write(f"{feed}_facts", lambda: warehouse.append_new(f"{feed}_facts", facts(rows)))
+
+    for part, step in (("staff", load_staff), ("trip", lambda: load_feed("trip")), ("purchase", lambda: load_feed("purchase"))):
+        try:
+            step()
+        except Interrupted:
+            raise
+        except Exception as exc:  # the other feed is still loaded; reported at the end
+            log.error("loading the %s feed failed: %s", part, exc)
+            failures.append((part, exc))
     if failures:
         raise RuntimeError(f"load failed for {[n for n, _ in failures]}") from failures[0][1]
 
@@ -220,40 +243,25 @@ def daily_load(inputs: Inputs, warehouse: Warehouse, day: str) -> DataFrame:
     """Load one delivery day and report, per feed, what happened to each row.
 
     Outcomes: rejected (bad time), duplicate (lost to another row of its id
-    that day), already_loaded (id loaded on an earlier day), unscored (fact
-    only) and loaded.  The counts are taken against the warehouse as it was
-    before the load, then the day is loaded.
+    that day), already_loaded (id loaded from an earlier day's delivery), unscored (fact
+    only) and loaded.
     """
-    batch = prepare_batch(in_window(inputs, day, day))
-    fp = batch.footprint
-    spark = inputs.spark
-    parts = []
-    for feed, read, rows, key, facts in (
-            ("trip", fp.trips_read, batch.trip_rows, "id_mission", "trip_facts"),
-            ("purchase", fp.purchases_read, batch.purchase_rows, "id_materielinfo", "purchase_facts")):
-        rejected = read.parsed.filter(F.col("reason").isNotNull()).agg(F.count(F.lit(1)).alias("n"))
-        duplicate = read.chosen.agg(F.sum(F.col("n_valid") - 1).alias("n"))
-        loaded_before = warehouse.read(facts)
-        seen = F.lit(False)
-        marked = rows
-        if loaded_before is not None:
-            marked = rows.join(loaded_before.select(key).withColumn("seen", F.lit(True)), key, "left")
-            seen = F.coalesce(F.col("seen"), F.lit(False))
-        outcome = (F.when(seen, F.lit("already_loaded"))
-                   .when(F.col("reject_reason").isNotNull(), F.lit("unscored"))
-                   .otherwise(F.lit("loaded")))
-        by_outcome = marked.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
-        counts = (rejected.select(F.lit("rejected").alias("outcome"), "n")
-                  .unionByName(duplicate.select(F.lit("duplicate").alias("outcome"), "n"))
-                  .unionByName(by_outcome))
-        try:
-            collected = [(feed, r["outcome"], int(r["n"] or 0)) for r in counts.collect()]
-            parts.extend(c for c in collected if c[2] > 0)
-        except Exception as exc:  # one feed failing does not stop the other
-            log.error("classifying %s deliveries of %s failed: %s", feed, day, exc)
-    load(inputs, warehouse, day, day)
-    schema = "feed string, outcome string, row_count bigint"
-    return spark.createDataFrame(parts, schema)
+    counts = []
+
+    def count(batch: FeedBatch) -> None:
+        def rows(outcome, df, n=F.count(F.lit(1))):
+            return df.agg(n.alias("n")).select(F.lit(outcome).alias("outcome"), "n")
+
+        unscored = F.col("reject_reason").isNotNull()
+        outcomes = (rows("rejected", batch.read.parsed.filter(F.col("reason").isNotNull()))
+                    .unionByName(rows("duplicate", batch.read.chosen, F.sum(F.col("n_valid") - 1)))
+                    .unionByName(rows("already_loaded", batch.repeated))
+                    .unionByName(rows("unscored", batch.rows.filter(unscored)))
+                    .unionByName(rows("loaded", batch.rows.filter(~unscored))))
+        counts.extend((batch.feed, r["outcome"], int(r["n"])) for r in outcomes.collect() if r["n"])
+
+    load(inputs, warehouse, day, day, inspect=count)
+    return inputs.spark.createDataFrame(counts, "feed string, outcome string, row_count bigint")
 
 
 def export_csv(warehouse: Warehouse, out_root: str) -> DataFrame:

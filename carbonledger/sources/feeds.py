@@ -39,15 +39,19 @@ def read_delivered(spark: SparkSession, root: str, table: str, start: str | None
     """Read one feed's delivery files under ``root`` into the raw-table shape.
 
     ``table`` is 'trip_feed', 'purchase_feed' or 'staff_roster'; ``start`` and
-    ``end`` (ISO dates, inclusive) restrict the daily feeds by file name.
+    ``end`` (ISO dates, inclusive, either may be left out) restrict the daily feeds by file name.
     """
     pattern, schema, columns = _LAYOUT[table]
     root = root.rstrip("/")
     df = spark.read.schema(schema).options(**_CSV).csv(f"{root}/{pattern}")
-    if start is not None and end is not None and table != "staff_roster":
-        # A filter on the file name prunes files at listing time.
-        day = F.to_date(F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]{8})\.txt$", 1), "yyyyMMdd")
-        df = df.filter(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    if table != "staff_roster":
+        # A filter on the file name prunes files at listing time.  Files without a date in their name are no deliveries.
+        day = F.try_to_date(F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]{8})\.txt$", 1), "yyyyMMdd")
+        df = df.filter(day.isNotNull())
+        if start is not None:
+            df = df.filter(day >= F.lit(start).cast("date"))
+        if end is not None:
+            df = df.filter(day <= F.lit(end).cast("date"))
     prefix = root.rsplit("/", 1)[-1]
     relative = F.concat(F.lit(prefix + "/"),
                         F.regexp_extract(F.col("_metadata.file_path"), f"/{prefix}/(.*)$", 1))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carbonledger.plans import warehouse as wh
 from carbonledger.session import scratch_path
+from tests.helpers import make_inputs, paris_file, purchase_row, trip_row
 
 
 def snapshot(store):
@@ -66,3 +67,36 @@ def test_daily_load_outcomes(spark, small_inputs):
                 wh.daily_load(small_inputs, store, "2024-05-07").collect()}
     day = small_inputs.trips.filter(F.col("source_file").contains("_20240507.")).count()
     assert day == sum(v for (feed, _), v in outcomes.items() if feed == "trip")
+
+
+def test_resent_ids_load_alike_by_day_and_in_one_range(spark):
+    # Trips made up for the test: an unscorable one that is sent again scorable, and one whose date changes.
+    days = ["20240603", "20240604", "20240605"]
+    trips = [
+        trip_row("M1", "2024-06-03 09:00:00", paris_file(days[0]), transport="Vélo"),
+        trip_row("M1", "2024-06-04 09:00:00", paris_file(days[1])),
+        trip_row("M2", "2024-06-03 10:00:00", paris_file(days[0])),
+        trip_row("M2", "2024-06-05 10:00:00", paris_file(days[2])),
+        trip_row("M3", "bad", paris_file(days[0])), trip_row("M3", "2024-06-04 08:00:00", paris_file(days[1])),
+    ]
+    inputs = make_inputs(spark, trips=trips)
+    at_once, by_day = (wh.Warehouse(spark, scratch_path(spark, "test-resent")) for _ in range(2))
+    wh.load(inputs, at_once, "2024-06-03", "2024-06-05")
+    for day in days:
+        iso = f"{day[:4]}-{day[4:6]}-{day[6:]}"
+        wh.load(inputs, by_day, iso, iso)
+    for name in wh.TABLES:
+        assert same_rows(by_day.read(name), at_once.read(name)), name
+    assert {r.id_mission for r in at_once.read("trip_dimension").collect()} == {"M2", "M3"}
+    assert at_once.read("date_dimension").count() == 2
+
+
+def test_a_broken_feed_does_not_stop_the_other(spark):
+    inputs = make_inputs(spark, trips=[trip_row("M1", "2024-06-03 09:00:00", paris_file("20240603"))])
+    broken = inputs.purchases.withColumn("type", F.raise_error(F.lit("unreadable")).cast("string")).unionByName(
+        spark.createDataFrame([purchase_row("I1", "2024-06-03 09:00:00", paris_file("20240603", "IT"))], inputs.purchases.schema)
+        .withColumn("type", F.raise_error(F.lit("unreadable")).cast("string")))
+    store = wh.Warehouse(spark, scratch_path(spark, "test-broken"))
+    with pytest.raises(RuntimeError, match="purchase"):
+        wh.load(inputs.with_frames(purchase_feed=broken), store, "2024-06-03", "2024-06-03")
+    assert store.read("trip_facts").count() == store.read("trip_dimension").count() == 1
