@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,18 +77,30 @@ def _decisions(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([x[:, :, bit] for x in levels], 1).astype(float) for bit in (0, 1))
 
 
-def _log_code(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+def _by_slabs(of: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, size: int = 1024) -> np.ndarray:
+    """``of(rows)``, worked out for some rows at a time, which keeps the driver's memory low."""
+    return np.concatenate([of(rows[k:k + size]) for k in range(0, max(1, len(rows)), size)])
+
+
+def _log_code(symbols: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of each decision's sequence, from counts by byte."""
+    def code(part: np.ndarray) -> np.ndarray:
+        zeros, ones = _decisions(part)
+        return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+    return _by_slabs(code, symbols)
 
 
 def _log_bytes(one: np.ndarray) -> np.ndarray:
     """Log10 probability of every byte, from the probability of a 1 at each decision."""
-    out, byte = np.zeros((len(one), 256)), np.arange(256)
-    for k in range(8):
-        decision, bit = (1 << k) - 1 + (byte >> 8 - k), byte >> 7 - k & 1
-        out += np.log10(np.where(bit, one[:, decision], 1 - one[:, decision]))
-    return out.astype(np.float32)
+    def logs(part: np.ndarray) -> np.ndarray:
+        out, byte = np.zeros((len(part), 256)), np.arange(256)
+        for k in range(8):
+            decision, bit = (1 << k) - 1 + (byte >> 8 - k), byte >> 7 - k & 1
+            out += np.log10(np.where(bit, part[:, decision], 1 - part[:, decision]))
+        return out.astype(np.float32)
+
+    return _by_slabs(logs, one)
 
 
 @dataclass
@@ -123,19 +135,20 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     """
     depth = len(levels) - 1
     parents = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & (1 << 8 * (d - 1)) - 1) for d in range(1, depth + 1)]
-    rests = []
-    for d in range(depth):
-        rest = levels[d][1].copy()
-        np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
-        rests.append(rest)
+
+    def rest(d: int) -> np.ndarray:
+        out = levels[d][1].copy()
+        np.subtract.at(out, parents[d + 1], levels[d + 1][1])
+        return out
+
     own_weight, below = [None] * (depth + 1), None
     for d in range(depth, -1, -1):
-        own = _log_code(*_decisions(levels[d][1]))
+        own = _log_code(levels[d][1])
         if d < depth:
-            split = _log_code(*_decisions(rests[d]))
+            split = _log_code(rest(d))
             np.add.at(split, parents[d + 1], below)
             both = np.logaddexp(own, split)
-            own_weight[d], own = np.exp(own - both), both - math.log(2)
+            own_weight[d], own = np.exp(own - both).astype(np.float32), both - math.log(2)
         below = own
 
     first = np.cumsum([0] + [len(contexts) for contexts, _ in levels])
@@ -153,7 +166,7 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
             log_prob[first[d]:] = _log_bytes(mixed + left * one)
             break
         mixed, left = mixed + left * own_weight[d] * one, left * (1 - own_weight[d])
-        zeros, ones = _decisions(rests[d])
+        zeros, ones = _decisions(rest(d))
         leaf = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), one)
         log_prob[first[d]:first[d + 1]] = _log_bytes(mixed + left * leaf)
         shorter = one
