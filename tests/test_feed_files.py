@@ -22,7 +22,7 @@ def test_read_trip_files(spark, tmp_path):
     la = root / "LOSANGELES" / "MISSION"
     la.mkdir(parents=True)
     (la / "MISSION_20240531.txt").write_text(
-        HEADER + "LA_1;KeyPers_LA_1;A;B;2024-05-31 22:36:27;Conference;Los Angeles;USA;Paris;France;Avion;oui\n",
+        HEADER + "LA_1;KeyPers_LA_1;A;B;2024-05-31 20:00:00;Conference;Los Angeles;USA;Paris;France;Avion;oui\n",
         encoding="utf-8")
 
     raw = read_delivered(spark, str(root), "trip_feed")

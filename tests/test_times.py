@@ -8,8 +8,10 @@ from carbonledger.functions.timeparse import (
     parse_wall_time, to_reporting_zone, utc_instant, wall_time_status)
 
 CASES = [
-    ("2024-05-31 22:36:27", "America/Los_Angeles", None, dt.datetime(2024, 6, 1, 7, 36, 27)),
-    ("2024-05-05 04:01:26", "Asia/Shanghai", None, dt.datetime(2024, 5, 4, 22, 1, 26)),
+    ("2024-07-31 23:30:00", "America/Los_Angeles", None, dt.datetime(2024, 8, 1, 8, 30)),
+    ("2024-09-01 03:15:00", "Asia/Shanghai", None, dt.datetime(2024, 8, 31, 21, 15)),
+    ("2024-04-07 01:45:00", "Australia/Lord_Howe", "ambiguous_time", None),
+    ("2024-07-01 12:00:00\n", "Europe/Paris", "malformed_time", None),
     ("2024-10-27 02:30:00", "Europe/Paris", "ambiguous_time", None),
     ("2024-03-31 02:30:00", "Europe/Paris", "nonexistent_time", None),
     ("2024-11-03 01:30:00", "America/New_York", "ambiguous_time", None),
