@@ -5,17 +5,20 @@ the longitude on the auxiliary sphere until it settles.  The iteration is an
 ``aggregate`` over a ``sequence``, so it runs inside Spark on each row of a
 (small) table of distinct city pairs; no Python runs per row.
 
-Each iteration is split into four phases that each compute a few quantities
+Each iteration is split into phases that each compute a few quantities
 from the accumulator's fields.  Every phase is then a small expression over
 lambda variables, which keeps the plan small for the optimizer; written as
 one step, the shared sub-terms would be copied into each other many times.
 
-The iteration converges to well under a millimetre except for points very
-close to antipodal; ``geodesic_converged`` reports whether it settled.
+The longitude sought lies between the points' own difference and half a turn.  Each
+iteration narrows that bracket.  Near antipodes the formula's next value leaves the
+bracket or settles slowly; the bracket is halved instead, which always ends.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +26,12 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
-MAX_ITERATIONS = 50
 TOLERANCE = 1e-12
-_PHASES = 4
+NARROW = 1e-15  # radians; a bracket of half a turn is narrower after HALVINGS steps
+FREE_STEPS = 15  # before halving
+HALVINGS = 52
+NUDGE = 1e-9  # radians, 6 mm; exact mirror points have no single direction between them
+_PHASES = 6
 
 
 def _lit(x: float) -> Column:
@@ -34,17 +40,21 @@ def _lit(x: float) -> Column:
 
 def _start(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     f = _lit(WGS84_F)
-    big_l = F.radians(lon2 - lon1)
+    turn = F.abs(lon2 - lon1) % 360
+    apart = F.least(turn, 360 - turn)
+    big_l = F.radians(apart)
     u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    mirrored = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    u2 = mirrored + F.when((apart > 179) & (F.abs(u1 + mirrored) < NUDGE), _lit(NUDGE)).otherwise(_lit(0.0))
     zero = _lit(0.0)
     return F.struct(
-        big_l.alias("big_l"), big_l.alias("lam"),
+        big_l.alias("big_l"), big_l.alias("lam"), big_l.alias("next"),
+        big_l.alias("low"), F.lit(math.pi).alias("high"),
         F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
         F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
         zero.alias("ss"), zero.alias("cs"), zero.alias("sig"), zero.alias("sa"),
         zero.alias("c2a"), zero.alias("c2m"),
-        F.lit(False).alias("done"), F.lit(0).alias("steps"),
+        F.lit(False).alias("done"),
     )
 
 
@@ -63,14 +73,20 @@ def _step(acc: Column, i: Column) -> Column:
     # Phase 2: cos^2(alpha) and cos(2 sigma_m).
     cosines = acc.withField("c2a", 1 - sa * sa).withField(
         "c2m", F.when(sa * sa == 1, _lit(0.0)).otherwise(cs - 2 * su1 * su2 / (1 - sa * sa)))
-    # Phase 3: the next lambda, and whether it has settled.
+    # Phase 3: what the formula gives for the next lambda.
     c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-    new_lam = acc["big_l"] + (1 - c) * f * sa * (sig + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
-    settled = acc.withField("lam", F.when(ss == 0, lam).otherwise(new_lam)).withField(
-        "done", (ss == 0) | (F.abs(new_lam - lam) < _lit(TOLERANCE))
-    ).withField("steps", acc["steps"] + 1)
-    update = (F.when(phase == 0, sines).when(phase == 1, angles)
-              .when(phase == 2, cosines).otherwise(settled))
+    following = acc.withField(
+        "next", acc["big_l"] + (1 - c) * f * sa * (sig + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m))))
+    # Phase 4: on which side the solution lies, and whether it has settled.
+    new, low, high = acc["next"], acc["low"], acc["high"]
+    narrowed = acc.withField("low", F.when(new > lam, lam).otherwise(low)).withField(
+        "high", F.when(new > lam, high).otherwise(lam)).withField(
+        "done", (ss == 0) | (F.abs(new - lam) < _lit(TOLERANCE)) | (high - low < _lit(NARROW)))
+    # Phase 5: go on from there, or from the middle of the bracket.
+    moved = acc.withField("lam", F.when((i < FREE_STEPS * _PHASES) & (new > low) & (new < high), new)
+                          .otherwise((low + high) / 2))
+    update = (F.when(phase == 0, sines).when(phase == 1, angles).when(phase == 2, cosines)
+              .when(phase == 3, following).when(phase == 4, narrowed).otherwise(moved))
     return F.when(acc["done"], acc).otherwise(update)
 
 
@@ -85,14 +101,10 @@ def _distance_km(acc: Column) -> Column:
     return F.when(ss == 0, _lit(0.0)).otherwise(b * big_a * (sig - delta_sigma) / 1000.0)
 
 
-def _vincenty(lat1: Column, lon1: Column, lat2: Column, lon2: Column, finish) -> Column:
-    steps = F.sequence(F.lit(0), F.lit(MAX_ITERATIONS * _PHASES - 1))
-    return F.aggregate(steps, _start(lat1, lon1, lat2, lon2), _step, finish)
-
-
 def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Shortest WGS-84 distance in km between two points given in degrees; 0 for identical points."""
-    return _vincenty(lat1, lon1, lat2, lon2, _distance_km)
+    steps = F.sequence(F.lit(0), F.lit((FREE_STEPS + HALVINGS) * _PHASES - 1))
+    return F.aggregate(steps, _start(lat1, lon1, lat2, lon2), _step, _distance_km)
 
 
 # Built expressions by (SparkContext, column names).  Assembling the iteration
@@ -111,11 +123,6 @@ def geodesic_km_of(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return _built[key]
 
 
-def geodesic_converged(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Whether the iteration behind ``geodesic_km`` settled for these points."""
-    return _vincenty(lat1, lon1, lat2, lon2, lambda acc: acc["done"])
-
-
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                  radius_km: float = 6371.0088) -> Column:
     """Great-circle distance on a sphere of mean Earth radius (a cheap estimate)."""

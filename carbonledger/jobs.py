@@ -20,6 +20,8 @@ from carbonledger.operators.star import (
     TRIP_FACT_COLUMNS)
 from carbonledger.plans import dashboard, questions, reports
 from carbonledger.plans.model import Footprint
+from carbonledger.plans.warehouse import Warehouse, feed_rejects
+from carbonledger.session import scratch_path
 
 
 def footprint(spark: SparkSession, folder: str) -> Footprint:
@@ -28,48 +30,76 @@ def footprint(spark: SparkSession, folder: str) -> Footprint:
 
 # -- feeds, dimensions and facts ------------------------------------------
 
-def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).trips.select(*TRIP_READ_COLUMNS)
+def _added(store: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Add the rows whose key the table lacks, and return the table."""
+    store.append_new(name, rows)
+    return store.read(name)
 
 
-def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).purchases.select(*PURCHASE_READ_COLUMNS)
+def _with_rejects(store: Warehouse, name: str, rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """As ``_added``; the rejects of the same deliveries go to the table ``rejects``."""
+    store.replace_partitions("rejects", rejects, "feed", "file_date")
+    return _added(store, name, rows)
 
 
-def staff_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).staff.select(*STAFF_COLUMNS)
+# Each of these jobs keeps its result as a table of ``store``, by default a new warehouse.  A second run
+# with the same warehouse adds nothing.
+
+def clean_trips(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    fp = footprint(spark, folder)
+    return _with_rejects(store or _fresh_warehouse(spark), "clean_trips", fp.trips.select(*TRIP_READ_COLUMNS),
+                         fp.trips_read.rejects)
+
+
+def clean_purchases(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    fp = footprint(spark, folder)
+    return _with_rejects(store or _fresh_warehouse(spark), "clean_purchases", fp.purchases.select(*PURCHASE_READ_COLUMNS),
+                         fp.purchases_read.rejects)
 
 
-def route_distances(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).routes.select(*ROUTE_COLUMNS)
+def staff_dimension(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    store = store or _fresh_warehouse(spark)
+    store.overwrite("staff_dimension", footprint(spark, folder).staff.select(*STAFF_COLUMNS))
+    return store.read("staff_dimension")
 
 
-def trip_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).scored_trips.select(*TRIP_SCORE_COLUMNS)
+def route_distances(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    return _added(store or _fresh_warehouse(spark), "routes", footprint(spark, folder).routes.select(*ROUTE_COLUMNS))
 
 
-def purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).scored_purchases.select(*PURCHASE_SCORE_COLUMNS)
+def trip_scores(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    fp = footprint(spark, folder)
+    return _with_rejects(store or _fresh_warehouse(spark), "trip_scores", fp.scored_trips.select(*TRIP_SCORE_COLUMNS),
+                         feed_rejects("trip", fp.trip_scoring.rows, fp.trips_read))
+
 
+def purchase_scores(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    fp = footprint(spark, folder)
+    return _with_rejects(store or _fresh_warehouse(spark), "purchase_scores", fp.scored_purchases.select(*PURCHASE_SCORE_COLUMNS),
+                         feed_rejects("purchase", fp.purchase_scoring.rows, fp.purchases_read))
 
-def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).date_dimension.select(*DATE_COLUMNS)
 
+def date_dimension(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    return _added(store or _fresh_warehouse(spark), "date_dimension", footprint(spark, folder).date_dimension.select(*DATE_COLUMNS))
 
-def trip_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).trip_dimension.select(*TRIP_DIMENSION_COLUMNS)
 
+def trip_dimension(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    return _added(store or _fresh_warehouse(spark), "trip_dimension",
+                  footprint(spark, folder).trip_dimension.select(*TRIP_DIMENSION_COLUMNS))
 
-def equipment_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).equipment_dimension.select(*EQUIPMENT_DIMENSION_COLUMNS)
 
+def equipment_dimension(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    return _added(store or _fresh_warehouse(spark), "equipment_dimension",
+                  footprint(spark, folder).equipment_dimension.select(*EQUIPMENT_DIMENSION_COLUMNS))
 
-def trip_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).trip_facts.select(*TRIP_FACT_COLUMNS)
 
+def trip_facts(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    return _added(store or _fresh_warehouse(spark), "trip_facts", footprint(spark, folder).trip_facts.select(*TRIP_FACT_COLUMNS))
 
-def purchase_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return footprint(spark, folder).purchase_facts.select(*PURCHASE_FACT_COLUMNS)
+
+def purchase_facts(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+    return _added(store or _fresh_warehouse(spark), "purchase_facts",
+                  footprint(spark, folder).purchase_facts.select(*PURCHASE_FACT_COLUMNS))
 
 
 def trips_with_transfer_leg(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,16 +264,13 @@ unresolved_city_report = _report("unresolved_city_report")
 catalogue_coverage_report = _report("catalogue_coverage_report")
 label_harmonisation_audit = _report("label_harmonisation_audit")
 same_day_only = _report("same_day_only")
-
-
-
+office_route_matrix = _report("office_route_matrix")
+double_entry_suspects = _report("double_entry_suspects")
+trip_correction_restatement = _report("trip_correction_restatement")
 
 # -- warehouse loads (write below the checkpoint folder) -------------------
 
-def _fresh_warehouse(spark: SparkSession):
-    from carbonledger.plans.warehouse import Warehouse
-    from carbonledger.session import scratch_path
-
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
@@ -283,8 +310,16 @@ def load_restart_recovery(spark: SparkSession, folder: str, stop_after: str = "t
 def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill, then export every table as delimited text; data lines written per table."""
     from carbonledger.plans import warehouse as wh
-    from carbonledger.session import scratch_path
 
     store = _fresh_warehouse(spark)
     wh.load(footprint(spark, folder).inputs, store)
     return wh.export_csv(store, scratch_path(spark, "export"))
+
+
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, then look for facts that a join with a dimension would lose or repeat."""
+    from carbonledger.plans import warehouse as wh
+
+    store = _fresh_warehouse(spark)
+    wh.load(footprint(spark, folder).inputs, store)
+    return wh.integrity_check(store)

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonledger.functions.emissions import DEFAULT_FACTORS, FLIGHT, TripFactors
-from carbonledger.functions.text import is_blank
+from carbonledger.functions.text import file_date_from_path, is_blank
 from carbonledger.functions.timeparse import parse_wall_time
-from carbonledger.operators.cleaning import PURCHASES, TRIPS, FeedRead, OTHER_PURPOSE
+from carbonledger.operators.cleaning import OTHER_PURPOSE, PURCHASES, TRIPS, FeedRead, read_trips
 from carbonledger.operators.lookups import DEFAULT_MODEL, label_map_of
 from carbonledger.operators.routes import resolve_routes, route_destination, trip_route_pairs
-from carbonledger.operators.scoring import train_leg_ges
+from carbonledger.operators.scoring import score_trips, train_leg_ges
 from carbonledger.plans.model import Footprint
 from carbonledger.plans.questions import YEAR, employee_totals, staff_totals
 
@@ -229,8 +229,46 @@ def approx_top_destinations(fp: Footprint, k: int = 10) -> DataFrame:
     return counts.orderBy(F.col("est_trips").desc(), "ville_destination").limit(k)
 
 
+def office_route_matrix(fp: Footprint) -> DataFrame:
+    """Trips and emissions from each office's city to each destination country, per quarter.
+
+    Trips that start elsewhere have no office.  Trips are summed per city before the offices are joined.
+    """
+    per_city = fp.scored_trips.groupBy(
+        "ville_depart", "pays_destination", F.year("paris_date").alias("annee"), F.quarter("paris_date").alias("trimestre"),
+    ).agg(F.count("*").alias("n"), F.sum("ges").alias("ges"))
+    offices = fp.inputs.table("office_sites").groupBy(F.col("city").alias("ville_depart")).agg(F.min("site_code").alias("site_code"))
+    return per_city.join(offices, "ville_depart", "left").groupBy("site_code", "pays_destination", "annee", "trimestre").agg(
+        F.sum("n").alias("n_trips"), F.sum("ges").alias("total_ges"))
+
+
 # -- data quality -------------------------------------------------------
 
+def double_entry_suspects(fp: Footprint) -> DataFrame:
+    """Trips of one person on one day with the same route and mode, and what they count too much if they are one trip."""
+    same = ["id_personnel", "paris_date", "ville_depart", "ville_destination", "transport"]
+    groups = fp.scored_trips.dropna(subset=same).groupBy(*same).agg(
+        F.count("*").alias("n_trips"), (F.sum("ges") - F.max("ges")).alias("excess_ges"))
+    return groups.filter("n_trips > 1")
+
+
+def trip_correction_restatement(fp: Footprint) -> DataFrame:
+    """Trips whose emissions would change if the latest delivery counted instead of the first.
+
+    Only trips with valid rows on several delivery dates are cleaned and scored again.
+    """
+    dates = fp.trips_read.valid_rows.groupBy("id_mission").agg(
+        F.min("file_date").alias("first"), F.max("file_date").alias("latest")).filter("first < latest")
+    raw = fp.inputs.trips.withColumn("latest", file_date_from_path(F.col("source_file")))
+    resent = raw.join(dates.select("id_mission", "latest"), ["id_mission", "latest"], "left_semi").drop("latest")
+    corrected = score_trips(read_trips(fp.inputs, resent).chosen, fp.inputs).rows.select(
+        "id_mission", F.col("file_date").alias("corrected_file_date"), F.col("ges").alias("corrected_ges"))
+    loaded = fp.trip_scoring.rows.select("id_mission", F.col("ges").alias("loaded_ges"))
+    change = F.coalesce("corrected_ges", F.lit(0.0)) - F.coalesce("loaded_ges", F.lit(0.0))
+    return loaded.join(corrected, "id_mission").filter(~F.col("loaded_ges").eqNullSafe(F.col("corrected_ges"))).select(
+        "id_mission", "corrected_file_date", "loaded_ges", "corrected_ges", change.alias("change_ges"))
+
+
 def _feeds(fp: Footprint) -> list[FeedRead]:
     return [fp.trips_read, fp.purchases_read]
 

@@ -23,13 +23,15 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carbonledger.functions.text import file_date_from_path
 from carbonledger.operators import star
+from carbonledger.operators.cleaning import FeedRead
 from carbonledger.operators.routes import ROUTE_COLUMNS, build_routes
 from carbonledger.plans.model import Footprint
 from carbonledger.sources.tables import Inputs
@@ -49,6 +51,10 @@ KEYS = {
     "trip_stream_scores": ["id_mission"],
     "purchase_stream_scores": ["id_materielinfo"],
     "daily_window_results": ["paris_date"],
+    "clean_trips": ["id_mission"],
+    "clean_purchases": ["id_materielinfo"],
+    "trip_scores": ["id_mission"],
+    "purchase_scores": ["id_materielinfo"],
 }
 REJECT_COLUMNS = ["source_file", "site_code", "record_id", "reason", "delivered_time", "feed",
                   "file_date"]
@@ -85,7 +91,9 @@ class Warehouse:
         key = KEYS[name] if key is None else key
         current = self.read(name)
         if current is not None:
-            rows = rows.join(current.select(*key), key, "left_anti")
+            # Only the stored keys that the batch holds as well, which are few.
+            known = current.select(*key).join(rows.select(*key), key, "left_semi")
+            rows = rows.join(known, key, "left_anti")
         rows.write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
@@ -146,7 +154,7 @@ class FeedBatch:
     key: str
     rows: DataFrame      # every clean record not loaded from an earlier delivery, with ges and reject_reason
     repeated: DataFrame  # the clean records that were
-    read: object         # the parsed feed, for its rejects and duplicates
+    read: FeedRead       # the parsed feed, for its rejects and duplicates
 
 
 def loaded_earlier(warehouse: Warehouse, feed: str, key: str, rows: DataFrame) -> DataFrame:
@@ -169,12 +177,12 @@ def prepare_feed(fp: Footprint, warehouse: Warehouse, feed: str) -> FeedBatch:
     return FeedBatch(feed, key, rows.join(earlier, key, "left_anti"), rows.join(earlier, key, "left_semi"), read)
 
 
-def feed_rejects(batch: FeedBatch) -> DataFrame:
-    """Rows rejected for their time or in scoring, with the reason."""
-    unscored = batch.rows.filter(F.col("reject_reason").isNotNull()).select(
-        "source_file", "site_code", F.col(batch.key).alias("record_id"), F.col("reject_reason").alias("reason"),
-        F.lit(None).cast("string").alias("delivered_time"), F.lit(batch.feed).alias("feed"), "file_date")
-    return batch.read.rejects.select(*REJECT_COLUMNS).unionByName(unscored)
+def feed_rejects(feed: str, rows: DataFrame, read: FeedRead) -> DataFrame:
+    """Rows of a feed rejected for their time (``read``) or in scoring (``rows``), with the reason."""
+    unscored = rows.filter(F.col("reject_reason").isNotNull()).select(
+        "source_file", "site_code", F.col(read.spec.key).alias("record_id"), F.col("reject_reason").alias("reason"),
+        F.lit(None).cast("string").alias("delivered_time"), F.lit(feed).alias("feed"), "file_date")
+    return read.rejects.select(*REJECT_COLUMNS).unionByName(unscored)
 
 
 class Interrupted(RuntimeError):
@@ -217,7 +225,7 @@ def load(inputs: Inputs, warehouse: Warehouse, start: str = DEFAULT_START, end:
         write(name, lambda: warehouse.append_new(name, dimension(scored)))
         if feed == "trip":
             write("routes", lambda: warehouse.append_new("routes", build_routes(rows, window).select(*ROUTE_COLUMNS)))
-        write("rejects", lambda: warehouse.replace_partitions("rejects", feed_rejects(batch), "feed", "file_date"))
+        write("rejects", lambda: warehouse.replace_partitions("rejects", feed_rejects(feed, rows, batch.read), "feed", "file_date"))
         write(f"{feed}_facts", lambda: warehouse.append_new(f"{feed}_facts", facts(rows)))
 
     for part, step in (("staff", load_staff), ("trip", lambda: load_feed("trip")), ("purchase", lambda: load_feed("purchase"))):
@@ -264,13 +272,39 @@ def daily_load(inputs: Inputs, warehouse: Warehouse, day: str) -> DataFrame:
     return inputs.spark.createDataFrame(counts, "feed string, outcome string, row_count bigint")
 
 
+def integrity_check(warehouse: Warehouse) -> DataFrame:
+    """For each link from a fact table to a dimension: facts without a partner, and with more than one.
+
+    ``missing_ges`` sums the emissions of the facts without a partner, which a join would lose.  Both
+    sides are counted per key first, so an employee with many trips is one row of the join.
+    """
+    parts = []
+    for facts, measures, key in (("trip_facts", "trip_dimension", "id_mission"),
+                                 ("purchase_facts", "equipment_dimension", "id_materielinfo")):
+        ges = warehouse.read(measures).groupBy(key).agg(F.max("ges").alias("ges"))
+        measured = warehouse.read(facts).join(ges, key, "left")
+        for dimension, link in ((measures, key), ("date_dimension", "key_date"), ("staff_dimension", "id_personnel")):
+            partners = warehouse.read(dimension).groupBy(link).agg(F.count("*").alias("partners"))
+            linked = measured.groupBy(link).agg(F.count("*").alias("n"), F.sum("ges").alias("ges")).join(partners, link, "left")
+            missing = F.col("partners").isNull()
+
+            def total(value: Column) -> Column:
+                return F.coalesce(F.sum(value), F.lit(0))
+
+            parts.append(linked.agg(
+                total(F.col("n")).alias("fact_count"), total(F.when(missing, F.col("n"))).alias("missing_count"),
+                total(F.when(F.col("partners") > 1, F.col("n"))).alias("multiple_count"),
+                total(F.when(missing, F.col("ges"))).cast("double").alias("missing_ges"),
+            ).select(F.lit(facts).alias("fact_table"), F.lit(dimension).alias("dimension_table"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_csv(warehouse: Warehouse, out_root: str) -> DataFrame:
     """Write every warehouse table as delimited text with a header; report data lines written.
 
-    ';' separates the staff dimension, ',' the others.  Leading and trailing
-    spaces are kept, values holding the separator are quoted and NULL is
-    written as ``\\N``, so reading the folders back with the same options gives
-    the tables row for row.
+    ';' separates the staff dimension, ',' the others.  All values are quoted, so spaces, separators
+    and line breaks are kept.  NULL is written as ``\\N``, and a text that begins with a backslash
+    gets one more, so ``read_csv_export`` gives the tables again row for row.
     """
     spark = warehouse.spark
     parts = []
@@ -278,7 +312,7 @@ def export_csv(warehouse: Warehouse, out_root: str) -> DataFrame:
         df = warehouse.read(name)
         sep = ";" if name == "staff_dimension" else ","
         path = f"{out_root.rstrip('/')}/{name}"
-        (df.write.mode("overwrite").options(**csv_options(sep)).csv(path))
+        with_escapes(df).write.mode("overwrite").options(**csv_options(sep)).csv(path)
         back = read_csv_export(spark, path, df.schema, sep)
         parts.append(back.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
@@ -290,16 +324,27 @@ def export_csv(warehouse: Warehouse, out_root: str) -> DataFrame:
 
 def csv_options(sep: str) -> dict[str, str]:
     return {
-        "header": "true", "sep": sep, "encoding": "UTF-8",
+        "header": "true", "sep": sep, "encoding": "UTF-8", "quoteAll": "true", "escape": '"', "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd",
-        # NULL is written as \\N so that it stays distinct from an empty string.
-        "nullValue": "\\N",
+        "nullValue": "\\N", "multiLine": "true",
     }
 
 
+def _texts(df: DataFrame, change: Callable[[str], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*(change(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                       for f in df.schema))
+
+
+def with_escapes(df: DataFrame) -> DataFrame:
+    """Texts that begin with a backslash get one more, so that none equals the mark for NULL."""
+    return _texts(df, lambda c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)))
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
-    return spark.read.schema(schema).options(**csv_options(sep)).csv(path)
+    back = spark.read.schema(schema).options(**csv_options(sep)).csv(path)
+    return _texts(back, lambda c: F.when(F.col(c).startswith("\\"), F.substr(c, F.lit(2))).otherwise(F.col(c)))
 
 
 def previous_day(day: str) -> str:

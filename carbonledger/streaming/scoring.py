@@ -5,8 +5,10 @@ and each micro-batch is cleaned, scored and appended to the warehouse in a
 ``foreachBatch`` sink:
 
 * versions of an id inside the batch are chosen by the cleaning rules
-  (file date first), and ids the warehouse already holds are skipped, so a
-  version delivered on a later day never replaces one already emitted;
+  (file date first), and ids that an earlier batch brought are skipped, so a
+  version delivered on a later day never replaces one already emitted.  The
+  batch of each id is recorded before anything else is written, so a replay
+  works on the same rows again, rejected ones included;
 * the dimension, the emitted-scores table and the facts are appended
   insert-only (anti-join on the id), so a batch replayed after a failure
   writes nothing twice: together with the stream's checkpoint this gives
@@ -47,6 +49,11 @@ class StreamSpec:
     rejects: str
     columns: tuple[str, ...]
 
+    @property
+    def taken(self) -> str:
+        """Table of the micro-batch that first brought each id."""
+        return f"{self.feed}_stream_ids"
+
 
 TRIP_STREAM = StreamSpec("trip", "trip_feed", "id_mission", "trip_dimension", "trip_facts",
                          "trip_stream_scores", "trip_stream_rejects", tuple(TRIP_STREAM_COLUMNS))
@@ -69,11 +76,12 @@ def process_batch(batch: DataFrame, batch_id: int, inputs: Inputs, store: Wareho
             read, scoring = fp.purchases_read, fp.purchase_scoring
             dimension = star.equipment_dimension
             facts = star.purchase_facts
-        rows = scoring.rows
-        emitted = store.read(spec.facts)
-        if emitted is not None:
-            rows = rows.join(emitted.select(spec.key), spec.key, "left_anti")
-        rows = rows.persist()
+        rows = scoring.rows.persist()
+        taken = store.read(spec.taken)
+        if taken is not None:
+            known = taken.filter(F.col("batch_id") != batch_id).join(rows.select(spec.key), spec.key, "left_semi")
+            rows = rows.join(known.select(spec.key), spec.key, "left_anti")
+        store.append_new(spec.taken, rows.select(spec.key, F.lit(batch_id).cast("bigint").alias("batch_id")), [spec.key])
         scored = rows.filter(F.col("reject_reason").isNull())
         time_rejects = read.rejects.select("source_file", "record_id", "reason", "file_date")
         score_rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
@@ -84,7 +92,7 @@ def process_batch(batch: DataFrame, batch_id: int, inputs: Inputs, store: Wareho
         store.append_new(spec.dimension, dimension(scored))
         store.append_new(spec.sink, scored.select(*spec.columns, "file_date"))
         store.append_new(spec.facts, facts(rows))
-        rows.unpersist()
+        scoring.rows.unpersist()
     finally:
         batch.unpersist()
 

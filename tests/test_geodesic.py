@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from carbonledger.functions.geodesic import geodesic_converged, geodesic_km
+from carbonledger.functions.geodesic import geodesic_km
 
 A, FLAT = 6378137.0, 1 / 298.257223563
 B = A * (1 - FLAT)
@@ -53,11 +53,9 @@ POINTS = [
 def test_matches_reference_loop(spark):
     df = spark.createDataFrame(POINTS, "a double, b double, c double, d double")
     got = df.select(geodesic_km(*(F.col(c) for c in "abcd")).alias("km"),
-                    geodesic_km(*(F.col(c) for c in "cdab")).alias("back"),
-                    geodesic_converged(*(F.col(c) for c in "abcd")).alias("ok")).collect()
+                    geodesic_km(*(F.col(c) for c in "cdab")).alias("back")).collect()
     for p, row in zip(POINTS, got):
         expected = vincenty_km(*p)
-        assert row.ok
         assert row.km == pytest.approx(expected, rel=1e-9, abs=1e-9)
         assert row.back == pytest.approx(row.km, rel=1e-9, abs=1e-9)
 
@@ -67,3 +65,13 @@ def test_known_distance(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 90.0)], "a double, b double, c double, d double")
     km = df.select(geodesic_km(*(F.col(c) for c in "abcd")).alias("km")).first().km
     assert km == pytest.approx(A * math.pi / 2 / 1000, rel=1e-9)
+
+
+def test_near_and_exact_antipodes(spark):
+    # Half a meridian is the shortest way between exact antipodes.
+    known = [((0.0, 0.0, 0.5, 179.5), 19936.2886), ((0.0, 0.0, 0.5, 179.7), 19944.1274), ((0.0, 0.0, 0.0, 180.0), 20003.9315),
+             ((30.0, 0.0, -30.0, 180.0), 20003.9315), ((90.0, 0.0, -90.0, 50.0), 20003.9315),
+             ((0.0, 170.0, 0.0, -170.0), A * math.radians(20) / 1000)]
+    df = spark.createDataFrame([p for p, _ in known], "a double, b double, c double, d double")
+    got = df.select(geodesic_km(*(F.col(c) for c in "abcd")).alias("km")).collect()
+    assert [r.km for r in got] == pytest.approx([km for _, km in known], rel=1e-8)
