@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables.
 
 A job reads ``<folder>/<table>.parquet`` for the tables it needs and returns
-a lazy DataFrame with a fixed set of columns.  Jobs that write (loads,
+a DataFrame with a fixed set of columns.  Jobs that write (cleaning, scoring, loads,
 exports) put their tables below the session's checkpoint folder, in a fresh
 sub-folder per run.
 """
