@@ -323,3 +323,15 @@ def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
     store = _fresh_warehouse(spark)
     wh.load(footprint(spark, folder).inputs, store)
     return wh.integrity_check(store)
+
+
+def warehouse_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, then answer the whole list of questions from the stored tables."""
+    from carbonledger.plans import stored
+    from carbonledger.plans import warehouse as wh
+
+    store, fp = _fresh_warehouse(spark), footprint(spark, folder)
+    wh.load(fp.inputs, store)
+    store.overwrite("office_cities", fp.office_cities)
+    stored.open_to_sql(store)
+    return stored.question_report(store)

@@ -57,6 +57,10 @@ class Footprint:
     def staff(self) -> DataFrame:
         return build_staff(self.inputs)
 
+    @property
+    def office_cities(self) -> DataFrame:
+        return self.inputs.broadcast_if_bounded(self.inputs.table("office_sites").select("city").distinct(), "office_sites")
+
     # -- routes and scoring ---------------------------------------------
     @cached_property
     def routes(self) -> DataFrame:

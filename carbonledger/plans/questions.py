@@ -165,8 +165,7 @@ def top_office_emissions(fp: Footprint) -> DataFrame:
 
 def office_pair_emissions(fp: Footprint, first: int = 5, last: int = 5, year: int = YEAR) -> DataFrame:
     """Emissions between office cities; the cities come from office_sites, joined exactly."""
-    cities = fp.inputs.broadcast_if_bounded(
-        fp.inputs.table("office_sites").select(F.col("city")).distinct(), "office_sites")
+    cities = fp.office_cities
     trips = fp.scored_trips.filter(in_months(F.col("paris_date"), first, last, year))
     trips = (trips.join(cities.withColumnRenamed("city", "ville_depart"), "ville_depart", "left_semi")
              .join(cities.withColumnRenamed("city", "ville_destination"), "ville_destination",

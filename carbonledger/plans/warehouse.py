@@ -247,6 +247,23 @@ def backfill(inputs: Inputs, warehouse: Warehouse, start: str = DEFAULT_START,
     return warehouse.row_counts()
 
 
+def batch_outcomes(batch: FeedBatch) -> DataFrame:
+    """feed, outcome, row_count and, for loaded rows, total_ges; outcomes without rows are left out."""
+    def rows(outcome: str, df: DataFrame, n: Column | None = None, ges: Column | None = None) -> DataFrame:
+        n, ges = F.count("*") if n is None else n, F.lit(None) if ges is None else ges
+        return df.agg(n.alias("row_count"), ges.cast("double").alias("total_ges")).select(
+            F.lit(batch.feed).alias("feed"), F.lit(outcome).alias("outcome"), "row_count", "total_ges")
+
+    unscored = F.col("reject_reason").isNotNull()
+    return reduce(DataFrame.unionByName, [
+        rows("rejected", batch.read.parsed.filter(F.col("reason").isNotNull())),
+        rows("duplicate", batch.read.chosen, F.sum(F.col("n_valid") - 1)),
+        rows("already_loaded", batch.repeated),
+        rows("unscored", batch.rows.filter(unscored)),
+        rows("loaded", batch.rows.filter(~unscored), ges=F.sum("ges")),
+    ]).filter("row_count > 0")
+
+
 def daily_load(inputs: Inputs, warehouse: Warehouse, day: str) -> DataFrame:
     """Load one delivery day and report, per feed, what happened to each row.
 
@@ -257,16 +274,7 @@ def daily_load(inputs: Inputs, warehouse: Warehouse, day: str) -> DataFrame:
     counts = []
 
     def count(batch: FeedBatch) -> None:
-        def rows(outcome, df, n=F.count(F.lit(1))):
-            return df.agg(n.alias("n")).select(F.lit(outcome).alias("outcome"), "n")
-
-        unscored = F.col("reject_reason").isNotNull()
-        outcomes = (rows("rejected", batch.read.parsed.filter(F.col("reason").isNotNull()))
-                    .unionByName(rows("duplicate", batch.read.chosen, F.sum(F.col("n_valid") - 1)))
-                    .unionByName(rows("already_loaded", batch.repeated))
-                    .unionByName(rows("unscored", batch.rows.filter(unscored)))
-                    .unionByName(rows("loaded", batch.rows.filter(~unscored))))
-        counts.extend((batch.feed, r["outcome"], int(r["n"])) for r in outcomes.collect() if r["n"])
+        counts.extend(tuple(r)[:3] for r in batch_outcomes(batch).collect())
 
     load(inputs, warehouse, day, day, inspect=count)
     return inputs.spark.createDataFrame(counts, "feed string, outcome string, row_count bigint")

@@ -1,58 +1,108 @@
 """Reader of the delivered ';'-separated office files.
 
-Deliveries are laid out as
-
-    <root>/<SITE>/MISSION/MISSION_<yyyyMMdd>.txt
-    <root>/<SITE>/INFORMATIQUE/MATERIEL_INFORMATIQUE_<yyyyMMdd>.txt
-    <root>/<SITE>/PERSONNEL_<SITE>.txt
-
-with one header line and no quoting.  One scan reads every file of a feed with
-a declared all-text schema; each row keeps the path it came from (relative to
-the root's parent, e.g. ``feeds/PARIS/MISSION/MISSION_20240507.txt``), which
-is where the office and the delivery date are read from.  A date window is a
-filter on the file name, which Spark applies to the file listing.  Rows that do not split into the expected
-columns are kept, with NULLs, so that the cleaning step rejects them row by
-row instead of failing the file.
+Deliveries are laid out, at any depth below a root folder, as
+
+    <SITE>/MISSION/MISSION_<yyyyMMdd>.txt
+    <SITE>/INFORMATIQUE/MATERIEL_INFORMATIQUE_<yyyyMMdd>.txt
+    <SITE>/PERSONNEL_<SITE>.txt
+
+Files with other names are skipped.  Each file begins with a line that names its columns.  A field
+may stand in double quotes, where ';' is text and '""' is one quote.  Every row keeps the path it came
+from, relative to the root's parent (``feeds/PARIS/MISSION/MISSION_20240507.txt``), which tells the office
+and the delivery date.  A line with too many or too few fields, or without an id, is
+kept whole as a corrupt line, so one bad line never shifts values or fails a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.schemas import (
-    PURCHASE_FEED_COLUMNS, PURCHASE_FILE, ROSTER_COLUMNS, ROSTER_FILE, TRIP_FEED_COLUMNS, TRIP_FILE)
+from carbonledger.functions.text import file_date_from_path
+from carbonledger.schemas import PURCHASE_FEED_COLUMNS, ROSTER_COLUMNS, TRIP_FEED_COLUMNS
+
 
-_LAYOUT = {
-    "trip_feed": ("*/MISSION/MISSION_*.txt", TRIP_FILE, TRIP_FEED_COLUMNS),
-    "purchase_feed": ("*/INFORMATIQUE/MATERIEL_INFORMATIQUE_*.txt", PURCHASE_FILE, PURCHASE_FEED_COLUMNS),
-    "staff_roster": ("*/PERSONNEL_*.txt", ROSTER_FILE, ROSTER_COLUMNS),
+@dataclass(frozen=True)
+class Delivery:
+    """The files of one feed: the table they fill, a pattern of their names, of their paths, and their columns."""
+
+    table: str
+    names: str
+    path: str
+    columns: tuple[str, ...]
+    dated: bool = True
+
+
+DELIVERIES = {
+    "trip": Delivery("trip_feed", "MISSION_*.txt", r"(?:^|/)([^/]+)/MISSION/MISSION_[0-9]{8}\.txt\z",
+                     tuple(TRIP_FEED_COLUMNS)),
+    "purchase": Delivery("purchase_feed", "MATERIEL_INFORMATIQUE_*.txt",
+                         r"(?:^|/)([^/]+)/INFORMATIQUE/MATERIEL_INFORMATIQUE_[0-9]{8}\.txt\z",
+                         tuple(PURCHASE_FEED_COLUMNS)),
+    "roster": Delivery("staff_roster", "PERSONNEL_*.txt", r"(?:^|/)([^/]+)/PERSONNEL_\1\.txt\z",
+                       tuple(ROSTER_COLUMNS), dated=False),
 }
 
-_CSV = {"sep": ";", "header": "true", "quote": "\u0000", "mode": "PERMISSIVE",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-        "encoding": "UTF-8", "nullValue": "\u0000"}
+# A field and the separator before it: in quotes up to the next separator, or else anything without one.
+_FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*)'
+
+
+def _value(field: Column) -> Column:
+    """A field's text without its quotes; an empty one is NULL."""
+    quoted = F.length(field) > 1
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted & field.startswith('"') & field.endswith('"'), inner).otherwise(field), F.lit(""))
+
+
+def delivered_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """One row per line of the files of ``feed`` ('trip', 'purchase' or 'roster') below ``root``.
+
+    Returns source_file, site_code, file_date (NULL for rosters), the feed's columns as text, and
+    corrupt_line.  A corrupt line has only NULLs in the feed's columns.  Blank lines and headers are left out.
+    """
+    delivery, root = DELIVERIES[feed], root.rstrip("/")
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root)
+    below = F.element_at(F.split(F.col("_metadata.file_path"), rf"\Q{folder}\E/", 2), 2)
+    text = spark.read.options(recursiveFileLookup="true", pathGlobFilter=delivery.names, lineSep="\n").text(root)
+    header = rf'^"?{delivery.columns[0].upper()}"?(?:;|\z)'
+    lines = (text.select(F.concat(F.lit(folder.rsplit("/", 1)[-1] + "/"), below).alias("source_file"), F.col("value").alias("line"))
+             .withColumn("file_date", file_date_from_path(F.col("source_file")) if delivery.dated else F.lit(None).cast("date"))
+             .filter(F.col("source_file").rlike(delivery.path) & ~F.col("line").rlike(r"(?U)^\s*\z") & ~F.col("line").rlike(header)))
+    if delivery.dated:
+        lines = lines.filter(F.col("file_date").isNotNull())
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), "line"), F.lit(_FIELD), F.lit(1)), _value)
+    parsed = lines.withColumn("fields", fields)
+    sound = (F.size("fields") == len(delivery.columns)) & F.get("fields", F.lit(0)).isNotNull()
+    return parsed.select(
+        "source_file", F.regexp_extract("source_file", delivery.path, 1).alias("site_code"), "file_date",
+        *(F.when(sound, F.get("fields", F.lit(k))).alias(c) for k, c in enumerate(delivery.columns)),
+        F.when(~sound, F.col("line")).alias("corrupt_line"))
+
+
+def delivered_records(spark: SparkSession, root: str) -> DataFrame:
+    """All lines of the delivered trip and purchase files, the columns of both feeds side by side."""
+    parts = [delivered_lines(spark, root, feed).withColumn("feed", F.lit(feed)) for feed in ("trip", "purchase")]
+    columns = dict.fromkeys(("source_file", "feed", "site_code", "file_date", "id_mission", "id_materielinfo",
+                             *TRIP_FEED_COLUMNS, *PURCHASE_FEED_COLUMNS, "corrupt_line"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*columns)
 
 
 def read_delivered(spark: SparkSession, root: str, table: str, start: str | None = None,
                    end: str | None = None) -> DataFrame:
-    """Read one feed's delivery files under ``root`` into the raw-table shape.
+    """The sound lines of one feed's files under ``root``, in the raw-table shape.
 
     ``table`` is 'trip_feed', 'purchase_feed' or 'staff_roster'; ``start`` and
     ``end`` (ISO dates, inclusive, either may be left out) restrict the daily feeds by file name.
     """
-    pattern, schema, columns = _LAYOUT[table]
-    root = root.rstrip("/")
-    df = spark.read.schema(schema).options(**_CSV).csv(f"{root}/{pattern}")
-    if table != "staff_roster":
-        # A filter on the file name prunes files at listing time.  Files without a date in their name are no deliveries.
-        day = F.try_to_date(F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]{8})\.txt$", 1), "yyyyMMdd")
-        df = df.filter(day.isNotNull())
+    feed = next(name for name, delivery in DELIVERIES.items() if delivery.table == table)
+    rows = delivered_lines(spark, root, feed).filter("corrupt_line IS NULL")
+    if DELIVERIES[feed].dated:
         if start is not None:
-            df = df.filter(day >= F.lit(start).cast("date"))
+            rows = rows.filter(F.col("file_date") >= F.lit(start).cast("date"))
         if end is not None:
-            df = df.filter(day <= F.lit(end).cast("date"))
-    prefix = root.rsplit("/", 1)[-1]
-    relative = F.concat(F.lit(prefix + "/"),
-                        F.regexp_extract(F.col("_metadata.file_path"), f"/{prefix}/(.*)$", 1))
-    return df.select(*[F.col(c.upper()).alias(c) for c in columns], relative.alias("source_file"))
+            rows = rows.filter(F.col("file_date") <= F.lit(end).cast("date"))
+    return rows.select(*DELIVERIES[feed].columns, "source_file")
