@@ -13,7 +13,18 @@ WORD_BYTES = bytes(
     for b in range(256))
 
 
+BATCH_ROWS = 2_000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the corpus tables.
+
+    Texts can be long, so the session hands Python functions at most ``BATCH_ROWS`` rows at a time from now
+    on.  This bounds the memory of the Python workers; a lower setting stays.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, str(BATCH_ROWS))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
