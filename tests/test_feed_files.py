@@ -1,7 +1,10 @@
 """Delivered ';'-separated files read back into the raw-table shape (files made up for the test)."""
 
 from carbonledger.operators.cleaning import read_trips
-from carbonledger.sources.feeds import read_delivered
+from carbonledger.plans.folder_load import load_folder
+from carbonledger.plans.warehouse import TABLES, Warehouse
+from carbonledger.session import scratch_path
+from carbonledger.sources.feeds import delivered_records, read_delivered
 from tests.helpers import make_inputs
 
 HEADER = ("ID_MISSION;ID_PERSONNEL;NOM_PERSONNEL;PRENOM_PERSONNEL;DATE_MISSION;TYPE_MISSION;"
@@ -40,3 +43,49 @@ def test_read_trip_files(spark, tmp_path):
     chosen = {r.id_mission: r for r in read.chosen.collect()}
     assert set(chosen) == {"P_1", "LA_1"}
     assert str(chosen["LA_1"].paris_date) == "2024-06-01"
+
+
+def deliver(root):
+    """Files made up for the test: quoted fields, corrupt and blank lines, a repeated line, a name that is no delivery."""
+    trip = "P_{};KeyPers_Paris_1;{};B;{};Conference;Paris;France;London;England;Avion;oui\n"
+    good = trip.format(1, '"Le ""Grand""; Luc"', "2024-05-07 10:00:00")
+    files = {
+        "01/PARIS/MISSION/MISSION_20240507.txt": HEADER + good + good + "\n  \n" + trip.format(2, "", "bad") + "P_3;cut\n"
+        + good.strip() + ";more\n" + ";" + good.split(";", 1)[1],
+        "01/PARIS/MISSION/MISSION_20240507_bis.txt": HEADER + good,
+        "02/PARIS/INFORMATIQUE/MATERIEL_INFORMATIQUE_20240508.txt":
+            "ID_MATERIELINFO;ID_PERSONNEL;NOM_PERSONNEL;PRENOM_PERSONNEL;DATE_ACHAT;TYPE;MODELE\n"
+            "I_1;KeyPers_Paris_1;A;B;2024-05-08 10:00:00;Ecran;X\n",
+        "01/PARIS/PERSONNEL_PARIS.txt": "ID_PERSONNEL;NOM_PERSONNEL;PRENOM_PERSONNEL;FONCTION_PERSONNEL;DT_NAISS\n"
+                                        "KeyPers_Paris_1;A;B;Cadre;1980-01-01\nKeyPers_Paris_1;A;B;;\nKeyPers_Paris_2\n",
+    }
+    for name, text in files.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+
+def test_fields_and_corrupt_lines(spark, tmp_path):
+    deliver(tmp_path / "inbox")
+    rows = delivered_records(spark, str(tmp_path / "inbox")).collect()
+    sound = [r for r in rows if r.corrupt_line is None]
+    assert sorted(r.id_mission or r.id_materielinfo for r in sound) == ["I_1", "P_1", "P_1", "P_2"]
+    assert {r.nom_personnel for r in sound} == {'Le "Grand"; Luc', None, "A"}
+    corrupt = [r for r in rows if r.corrupt_line is not None]
+    assert len(corrupt) == 3 and "P_3;cut" in {r.corrupt_line for r in corrupt}
+    assert all(r.id_mission is None and r.id_personnel is None for r in corrupt)
+    assert {r.source_file for r in corrupt} == {"inbox/01/PARIS/MISSION/MISSION_20240507.txt"}
+
+
+def test_folder_load_accounts_for_every_line(spark, tmp_path):
+    deliver(tmp_path / "inbox")
+    lookups = make_inputs(spark, catalogue=[(1, "Ecran", "X", 300.0)])
+    store = Warehouse(spark, scratch_path(spark, "test-folder"))
+    expected = {("trip", "corrupt"): 3, ("trip", "rejected"): 1, ("trip", "duplicate"): 1, ("trip", "loaded"): 1,
+                ("purchase", "loaded"): 1, ("roster", "corrupt"): 1, ("roster", "duplicate"): 1, ("roster", "loaded"): 1}
+    sizes = []
+    for _ in range(2):
+        result = load_folder(lookups, store, str(tmp_path / "inbox")).collect()
+        assert {(r.feed, r.outcome): r.row_count for r in result} == expected
+        sizes.append([store.read(name).count() for name in (*TABLES, "corrupt_lines")])
+    assert sizes[0] == sizes[1] and sizes[0][-1] == 4

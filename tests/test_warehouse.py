@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from carbonledger.plans import stored
 from carbonledger.plans import warehouse as wh
+from carbonledger.plans.model import Footprint
 from carbonledger.session import scratch_path
 from tests.helpers import make_inputs, paris_file, purchase_row, trip_row
 
@@ -100,3 +102,16 @@ def test_a_broken_feed_does_not_stop_the_other(spark):
     with pytest.raises(RuntimeError, match="purchase"):
         wh.load(inputs.with_frames(purchase_feed=broken), store, "2024-06-03", "2024-06-03")
     assert store.read("trip_facts").count() == store.read("trip_dimension").count() == 1
+
+
+def test_stored_tables_answer_like_the_feeds(spark, small_inputs, loaded):
+    raw = Footprint(small_inputs)
+    loaded.overwrite("office_cities", raw.office_cities)
+    answers = {}
+    for r in stored.question_report(loaded).collect():
+        answers.setdefault(r.question, {})[r.label] = r.value
+    for name in ("q02", "q06", "q09", "q12", "q15", "q18", "q20a"):
+        expected = {r.label: r.value for r in stored.as_report(name, stored.QUESTIONS[name](raw)).collect()}
+        assert answers[name] == pytest.approx(expected), name
+    stored.open_to_sql(loaded)
+    assert spark.sql("SELECT count(*) FROM trip_facts").first()[0] == loaded.read("trip_facts").count()
