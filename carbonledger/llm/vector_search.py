@@ -54,7 +54,7 @@ class Finder:
         self.found = [np.zeros(0, np.int64)] * 3  # query number, vector id, score
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Take a bucket of vectors into account, sorted by falling length."""
+        """Take a bucket of vectors into account.  They may come in any order; similar lengths rule out more."""
         width = max(self.queries.shape[1], vectors.shape[1])
         self.queries, vectors = _widened(self.queries, width), _widened(vectors, width)
         lengths = np.sqrt((vectors.astype(float) ** 2).sum(1))
@@ -66,10 +66,10 @@ class Finder:
         hits = []
         if len(flat):
             need = np.where(self.least[flat] > 0, self.least[flat] / np.maximum(self.lengths[flat], 1e-300), 0).min()
-            long = int((lengths >= need * (1 - SLACK)).sum())
-            scores = _products(self.queries[flat], vectors[:long])
+            long = np.flatnonzero(lengths >= need * (1 - SLACK))
+            scores = _products(self.queries[flat], vectors[long])
             q, v = np.nonzero(scores >= self.least[flat][:, None])
-            hits.append((flat[q], v, scores[q, v]))
+            hits.append((flat[q], long[v], scores[q, v]))
         if steep.any():
             unit = vectors / np.maximum(lengths, 1e-300)[:, None]
             for q in np.flatnonzero(steep):

@@ -122,6 +122,13 @@ def test_top_products_match_brute_force(spark, spread):
     assert vector_search.top_products(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_long_vectors_count_wherever_they_stand():
+    finder = vector_search.Finder(np.array([-1]), np.array([[1, 0]]), 2)
+    finder.add(np.array([1, 2]), np.array([[50, 0], [50, 0]]))
+    finder.add(np.arange(10, 15), np.array([[10, 90], [9, 0], [8, 0], [100, 0], [99, 0]]))
+    assert finder.found[1].tolist() == [13, 14]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     plain, bad = [f"plain{k}" for k in range(300)], ["nasty", "vile", "rotten"]  # stand for insults
