@@ -1,7 +1,7 @@
 """Detects licence mentions in texts by ordered signature rules.
 
-A rule is a regular expression over normalised words, gated by a keyword: only texts that
-contain the keyword are searched for it.  Where detections overlap, one that lies inside
+A rule is a regular expression over normalised words, gated by two strings that each of its
+matches contains: only texts with both are searched for it.  Where detections overlap, one that lies inside
 another of the same or a better priority is suppressed.
 """
 
@@ -48,7 +48,7 @@ NAMES = [
     ("ms-pl", "microsoft", "microsoft public"), ("ms-rl", "microsoft", "microsoft reciprocal"), ("ncsa", "ncsa", "(?:uiuc )?ncsa"),
     ("upl", "universal permissive", "universal permissive"), ("vim", "vim", "vim"), ("x11", "x11", "x11"), ("w3c", "w3c", "w3c"),
     ("bsl", "business source", "business source"), ("sspl", "server side", "server side public"), ("elastic", "elastic", "elastic"),
-    ("rail", "rail", "(?:open ?rail|responsible ai)(?: m)?"), ("llama", "llama", "llama(?: [0-9]+)?(?: community)?"),
+    ("rail", "rail", "open ?rail(?: m)?"), ("rail", "responsible ai", "responsible ai(?: m)?"), ("llama", "llama", "llama(?: [0-9]+)?(?: community)?"),
     ("cc", "creative commons", "creative commons"), ("cc0", "cc0", "cc0(?: 1 0)?"),
     *((f"cc-{terms.replace(' ', '-')}", "cc by" if terms.startswith("by") else "cc", f"cc {terms}(?: [1-4] [05])?(?! (?:nc|nd|sa) )")
       for terms in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")),
@@ -57,12 +57,12 @@ NAMES = [
         ("by-nd", "attribution no ?deriv[a-z]*"), ("by-nc-sa", "attribution non ?commercial share ?alike"),
         ("by-nc-nd", "attribution non ?commercial no ?deriv[a-z]*"))),
 ]
-# Ways to name a licence, with their priority; 1 is the best.
+# Ways to name a licence: (priority, cue that each match contains, words); priority 1 is the best.
 FRAMES = [
-    (1, "spdx licen[sc]e identifier {}"),
-    (2, "licen[sc]ed under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
-    (2, "(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
-    (3, "{} licen[sc]e"),
+    (1, "spdx", "spdx licen[sc]e identifier {}"),
+    (2, " licen", "licen[sc]ed under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
+    (2, " under ", "(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
+    (3, " licen", "{} licen[sc]e"),
 ]
 # Sentences that occur in one licence's own text only: (label, keyword, words).
 SENTENCES = [
@@ -83,16 +83,15 @@ SENTENCES = [
     ("proprietary", "all rights reserved", "all rights reserved"),
     ("proprietary", "confidential", "(?:confidential and proprietary|proprietary and confidential)"),
 ]
-GATE = "(?i)licen[sc]|rights reserved|public domain|permission|redistribut|warranty|proprietary|altered source|machine.executable|advertising materials|endorse"
 CONFIDENCE = {1: 1.0, 2: 0.9, 3: 0.7}
 
 
-def signature_rules() -> list[tuple[str, int, str, str, bool]]:
-    """(label, priority, keyword, regular expression, always reported), over words with one space on either side."""
-    rules = [(label, 3, phrase, f" {phrase}(?= )", True) for phrase, label in PHRASES.items()]
-    rules += [(label, priority, f"{keyword}", f" {frame.format(name)}(?= )", False)
-              for label, keyword, name in NAMES for priority, frame in FRAMES]
-    return rules + [(label, 1, keyword, f" {words}(?= )", False) for label, keyword, words in SENTENCES]
+def signature_rules() -> list[tuple[str, int, str, str, str, bool]]:
+    """(label, priority, keyword, cue, regular expression, always reported), over words with one space on either side."""
+    rules = [(label, 3, phrase, phrase, f" {phrase}(?= )", True) for phrase, label in PHRASES.items()]
+    rules += [(label, priority, keyword, cue, f" {frame.format(name)}(?= )", False)
+              for label, keyword, name in NAMES for priority, cue, frame in FRAMES]
+    return rules + [(label, 1, keyword, keyword, f" {words}(?= )", False) for label, keyword, words in SENTENCES]
 
 
 def license_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,14 +101,14 @@ def license_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     rules = docs.sparkSession.createDataFrame(
         [(k, *r) for k, r in enumerate(signature_rules())],
-        "rule int, label string, priority int, keyword string, pattern string, always boolean")
+        "rule int, label string, priority int, keyword string, cue string, pattern string, always boolean")
     keywords = sorted({r[2] for r in signature_rules()})
     line = F.concat(F.lit(" "), ascii_lower(F.regexp_replace(text, BETWEEN, " ")), F.lit(" "))
-    lines = docs.filter(F.col(text).rlike(GATE)).select(F.col(doc_id), F.regexp_replace(line, " +", " ").alias("line"))
+    lines = docs.select(F.col(doc_id), F.regexp_replace(line, " +", " ").alias("line"))
     gated = lines.select(doc_id, "line", F.explode(F.filter(
         F.array(*map(F.lit, keywords)), lambda k: F.contains("line", k))).alias("keyword"))
     # The rules are a fixed list of a few hundred rows.
-    tried = gated.join(F.broadcast(rules), "keyword")
+    tried = gated.join(F.broadcast(rules), "keyword").filter(F.contains("line", "cue"))
 
     def words(part):
         return F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
