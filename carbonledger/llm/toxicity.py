@@ -8,13 +8,14 @@ from going below zero (non-negative positive-unlabelled learning).
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carbonledger.llm.common import WORD_BYTES, stored, table
 
@@ -34,9 +35,25 @@ def _features(text: bytes | None) -> set[str]:
     return words | {f"{w[:STEM]}*" for w in words if len(w) > STEM}
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def features(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(_features(t.as_py())) for t in texts], pa.list_(pa.string()))
+def count_features(docs: DataFrame) -> DataFrame:
+    """(word, t, u): in how many toxic texts and in how many of all texts of ``docs`` (toxic, text) each feature occurs.
+
+    The empty word stands for every text.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic, every = Counter(), Counter()
+            for is_toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = _features(text.as_py()) | {""}
+                every.update(found)
+                if is_toxic:
+                    toxic.update(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(every), pa.string()), pa.array([toxic[w] for w in every], pa.int64()),
+                 pa.array(list(every.values()), pa.int64())], ["word", "t", "u"])
+
+    counted = docs.select("toxic", F.col("text").cast("binary")).mapInArrow(count, "word string, t bigint, u bigint")
+    return counted.groupBy("word").agg(F.sum("t").alias("t"), F.sum("u").alias("u"))
 
 
 @dataclass
@@ -80,14 +97,14 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, words: int, prior: float, st
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-          max_toxic: int = 4_000, max_unlabelled: int = 12_000, max_words: int = 2_000,
-          least_apart: float = 4.5) -> ToxicityModel:
+          max_toxic: int = 4_000, max_unlabelled: int = 12_000, least_apart: float = 4.5) -> ToxicityModel:
     """Learn from the texts that ``labels`` (doc_id, toxic) marks 1, and from unlabelled texts.
 
-    The classifier is fitted on samples of at most ``max_toxic`` and ``max_unlabelled`` texts,
-    chosen by a hash of the id.  Its words are the ``max_words`` whose frequency differs most
-    between the two, if by ``least_apart`` standard errors or more.  The share of toxic texts is
-    that among the labelled ones.  Without any toxic example, every text scores 0.
+    Its words are all those whose frequency in toxic texts differs from that in all texts by ``least_apart``
+    standard errors or more, counted over every text.  Their weights are fitted on samples of at most
+    ``max_toxic`` and ``max_unlabelled`` texts, chosen by a hash of the id.  A sign of toxicity too rare for the
+    toxic sample gets its weight from the counts.  The share of toxic texts is that among the labelled
+    ones.  Without any toxic example, every text scores 0.
 
     Rows with a null id or a null label are not used.
     """
@@ -96,35 +113,41 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     share = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
     if not share:
         return ToxicityModel(-700.0, {})
-    by_hash = F.xxhash64("id", F.lit("sample"))
-    toxic = labels.filter("toxic = 1").select("id").distinct().orderBy(by_hash, "id").limit(max_toxic)
-    others = docs.select("id").orderBy(by_hash, "id").limit(max_unlabelled)
-    chosen = toxic.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False)))
-    # At most max_toxic + max_unlabelled ids, so the texts need no shuffle.
-    sample = stored(docs.join(F.broadcast(chosen), "id").select(
-        "id", "toxic", features(F.col("text").cast("binary")).alias("words")), "sample")
-
-    n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    if not n.get(True) or not n.get(False):
+    known = labels.filter("toxic = 1").select("id").distinct()
+    counts = stored(count_features(docs.join(known.withColumn("toxic", F.lit(True)), "id", "left")), "words")
+    texts = counts.filter("word = ''").first()
+    if not texts or not texts["t"]:
         return ToxicityModel(-700.0, {})
-    seen = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("u"))
-    overall = (F.col("t") + F.col("u")) / (n[True] + n[False])
-    error = F.sqrt(overall * (1 - overall) * (1 / n[True] + 1 / n[False]) + 1e-12)
-    apart = (F.col("t") / n[True] - F.col("u") / n[False]) / error
-    words = [r["word"] for r in seen.filter(F.abs(apart) >= least_apart)
-             .orderBy(F.desc(F.abs(apart)), "word").limit(max_words).select("word").collect()]
-    if not words:
+    n_toxic, n_all = texts["t"], texts["u"]
+    overall = (F.col("t") + F.col("u")) / (n_toxic + n_all)
+    error = F.sqrt(overall * (1 - overall) * (1 / n_toxic + 1 / n_all) + 1e-12)
+    apart = (F.col("t") / n_toxic - F.col("u") / n_all) / error
+    chosen_words = counts.filter((F.col("word") != "") & (F.abs(apart) >= least_apart)).orderBy("word").collect()
+    if not chosen_words:
         return ToxicityModel(math.log(share / (1 - share + 1e-9)), {})
+    words = [r["word"] for r in chosen_words]
     number = {w: k for k, w in enumerate(words)}
 
+    by_hash = F.xxhash64("id", F.lit("sample"))
+    toxic = known.orderBy(by_hash, "id").limit(max_toxic)
+    others = docs.select("id").orderBy(by_hash, "id").limit(max_unlabelled)
+    chosen = toxic.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False)))
+
     @F.arrow_udf("array<int>")
     def numbers(texts: pa.Array) -> pa.Array:
-        return pa.array([[number[w] for w in t if w in number] for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([sorted(number[w] for w in _features(t.as_py()) if w in number) for t in texts], pa.list_(pa.int32()))
 
-    kept = sample.select("toxic", numbers("words").alias("words")).collect()
-    rows = [np.array(r["words"], np.int64) for r in kept]
-    bias, weights = _fit(rows, np.array([r["toxic"] for r in kept]), len(words), min(share, 0.99))
+    # At most max_toxic + max_unlabelled ids, so the texts need no shuffle.
+    kept = docs.join(F.broadcast(chosen), "id").select("toxic", numbers(F.col("text").cast("binary")).alias("words")).collect()
+    rows, is_toxic = [np.array(r["words"], np.int64) for r in kept], np.array([r["toxic"] for r in kept])
+    prior = min(share, 0.99)
+    bias, weights = _fit(rows, is_toxic, len(words), prior)
+    t, u = (np.array([r[c] for r in chosen_words], float) for c in ("t", "u"))
+    clean = np.maximum(u / n_all - prior * t / n_toxic, 0) / (1 - prior)
+    ratio = np.log((t + 0.5) / n_toxic) - np.log(clean + 0.5 / n_all)
+    sampled = np.zeros(len(words), bool)
+    sampled[np.concatenate([r for r, x in zip(rows, is_toxic, strict=True) if x] or [np.zeros(0, np.int64)])] = True
+    weights = np.where(~sampled & (t / n_toxic > u / n_all), ratio, weights)
     return ToxicityModel(bias, dict(zip(words, weights.tolist(), strict=True)))
 
 

@@ -143,6 +143,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train(docs, labels.limit(0)).score(b"nasty") < 1e-9
 
 
+def test_rare_signs_of_toxicity_count_beyond_the_sample(spark):
+    rng = random.Random(6)
+    plain = [f"plain{k}" for k in range(50)]  # "nasty" and "slur" stand for insults
+    texts = [" ".join(rng.choices(plain, k=10) + ["slur" if k % 200 == 0 else "nasty"] * (k % 8 == 0)) for k in range(2400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = spark.createDataFrame([(k, int(k % 8 == 0)) for k in range(2400)], "doc_id int, toxic int")
+    model = toxicity.train(docs, labels, max_toxic=10, max_unlabelled=100)
+    assert model.score(b"plain1 slur") >= toxicity.THRESHOLD > model.score(b"plain1 plain2")
+
+
 def test_urls(spark):
     urls = ["https://a.example.org/es/1", "https://example.org/en/12?x=/fr/", "http://x.com/fr/", "HTTP://WWW.X.COM/de/9#a", "ftp://badorg/x",
             None, "", "no scheme", "x://", "http://u.net?q", "http://u.net/a/1", "http://example.org"]
