@@ -10,6 +10,7 @@ trained on the resulting probabilities.  It decides which candidates are reporte
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -31,7 +32,8 @@ _SPELT_EMAIL = re.compile(
     r"[A-Za-z0-9_.%+-]{2,64} ?[\[(]? ?(?:at|AT) ?[\])]? ?[A-Za-z0-9-]{2,63}(?: ?[\[(]? ?(?:dot|DOT) ?[\])]? ?[A-Za-z]{2,12}){1,3}\b")
 _NUMBER = re.compile(r"(?<![\w+.-])\(?[0-9][0-9 ()./-]{6,18}[0-9](?![\w.-])")
 _ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_NAME = re.compile(r"\b[A-Z][a-z]{1,20} (?:[A-Z]\. )?[A-Z][a-z]{1,20}\b")
+# Looks ahead, so that in "Frau Anna Lang" the name is found too; letters of any alphabet, and ``istitle`` tells their case.
+_NAME = re.compile(r"\b(?=([^\W\d_a-z][^\W\d_A-Z]{1,20} (?:[^\W\d_a-z]\. )?[^\W\d_a-z][^\W\d_A-Z]{1,20}\b))")
 
 # Gazetteers: frequent given names, and endings of mail domains.
 GIVEN_NAMES = frozenset("""
@@ -47,7 +49,6 @@ CONTEXT = {
     "name": re.compile(r"(?i)\b(name is|named|name:|mr\.?|mrs\.?|ms\.?|dr\.?|dear|herr|frau|monsieur|madame|se[nñ]ora?)\s*$"),
 }
 _CONTEXT_CHARS = 30
-_NAME_CLUES = ("name", "Name", "Mr", "Ms", "Dr", "Dear", "Herr", "Frau", "Monsieur", "Madame", "Señor")
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,votes:string,shape:array<double>>>"
 
 
@@ -88,6 +89,10 @@ def _mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _without_accents(word: str) -> str:
+    return word if word.isascii() else "".join(c for c in unicodedata.normalize("NFD", word) if not unicodedata.combining(c))
+
+
 def _vote(kind: str, span: str) -> tuple[str, str]:
     """Votes of the pattern labeler and of the gazetteer labeler: + for, - against, 0 abstains."""
     if kind == "email":
@@ -99,7 +104,7 @@ def _vote(kind: str, span: str) -> tuple[str, str]:
         return "+" if 9 <= count <= 12 and len(parts) > 2 else "-" if not 7 <= count <= 15 else "0", "0"
     if kind == "account":
         return "+" if _mod97(span) else "-", "0"
-    return "0", "+" if span.split()[0] in GIVEN_NAMES else "-"
+    return "0", "+" if _without_accents(span.split()[0]) in GIVEN_NAMES else "-"
 
 
 def candidate_spans(text: str, taken: list[tuple[int, int, str]]) -> list[dict]:
@@ -111,17 +116,19 @@ def candidate_spans(text: str, taken: list[tuple[int, int, str]]) -> list[dict]:
             patterns.append(("email", _SPELT_EMAIL))
     if _DIGIT.search(text):
         patterns += [("account", _ACCOUNT), ("phone", _NUMBER)]
-    if any(clue in text for clue in _NAME_CLUES):
-        patterns.append(("name", _NAME))
+    patterns.append(("name", _NAME))
     for kind, pattern in patterns:
         for m in pattern.finditer(text):
-            start, end = m.span()
+            start, end = m.span(pattern.groups)
+            span = text[start:end]
+            if kind == "name" and not span.istitle():
+                continue
             near = CONTEXT[kind].search(text, max(0, start - _CONTEXT_CHARS), start) is not None
-            votes = "".join(_vote(kind, m[0])) + ("+" if near else "-")
+            votes = "".join(_vote(kind, span)) + ("+" if near else "-")
             if "+" in votes:
                 length = end - start
                 shape = [float(kind == k) for k in ("email", "phone", "account", "name")]
-                shape += [float(v == "+") for v in votes] + [length / 32, len(_digits(m[0])) / length, m[0].count(" ") / 4]
+                shape += [float(v == "+") for v in votes] + [length / 32, len(_digits(span)) / length, span.count(" ") / 4]
                 found.append((start, KINDS.index(kind), end, votes, shape))
     found.sort()
     out, free, k = [], 0, 0
