@@ -18,7 +18,7 @@ CERTAIN = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{2
 # Parts of a credential: an identifier, a secret and an endpoint.
 PARTS = {
     "identifier": r"""(?i:\b(?:client|account|tenant|access|key)[_-]?id|\buser(?:_?name)?|\blogin)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
-    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,100}={0,2}(?![A-Za-z0-9+/_=-])",
+    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])",
     "endpoint": r"""(?i:\b(?:https?|jdbc:[a-z]+|mongodb|postgres(?:ql)?|mysql|redis|amqp|s3)://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[a-z0-9.-]{4,})""",
 }
 KINDS = (*CERTAIN, *PARTS)
@@ -37,7 +37,7 @@ def _nearest(when: Column, by_start: Window) -> Column:
 def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = 300) -> DataFrame:
     """(doc_id, kind, start, end) of all credentials and linked parts of credentials.
 
-    A weak secret needs an identifier within ``scope`` characters; a weak identifier and an endpoint need a
+    A weak secret needs an identifier or an endpoint within ``scope`` characters; a weak identifier and an endpoint need a
     secret there.  Parts that overlap a certain find are left out.  The join of intervals is a sweep
     over each document's sorted spans, so it never forms pairs.  ``doc_id`` must tell the rows apart.
     """
@@ -51,8 +51,8 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
     linked = linked.select(
         doc_id, "kind", "start", "end", certain.alias("certain"), "role",
         (F.coalesce(earlier > F.col("start"), F.lit(False)) | F.coalesce(later < F.col("end"), F.lit(False))).alias("covered"),
-        _nearest(role == "identifier", by_start).alias("to_identifier"), _nearest(role == "secret", by_start).alias("to_secret"))
-    partner = F.when(role == "secret", F.col("to_identifier")).otherwise(F.col("to_secret"))
+        _nearest(role != "secret", by_start).alias("to_other"), _nearest(role == "secret", by_start).alias("to_secret"))
+    partner = F.when(role == "secret", F.col("to_other")).otherwise(F.col("to_secret"))
     return linked.filter(F.col("certain") | (~F.col("covered") & (partner <= scope))).select(doc_id, "kind", "start", "end")
 
 
