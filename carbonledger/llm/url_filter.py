@@ -15,7 +15,7 @@ from carbonledger.llm.matches import ascii_lower
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-LEVELS = 3  # path segments in a template
+LEVELS = 3  # path segments in a template, more if a rule looks deeper
 WEIGHT = 5.0  # labelled pages that the level above counts for
 CLEAR = 2.0  # standard errors by which a branch must differ to stand alone
 
@@ -37,18 +37,18 @@ def matching_rule(host: str, path: str, rules: list[tuple[str, str, str]]) -> Co
     return F.array_max(F.array_compact(F.array(*fits)))
 
 
-def path_template(path: str) -> Column:
-    """The first segments of a path; those with digits or very long ones become wildcards, endings stay."""
+def path_template(path: str, levels: int = LEVELS) -> Column:
+    """The first ``levels`` segments of a path; those with digits or very long ones become wildcards, endings stay."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
 
     def general(segment: Column) -> Column:
         ending = F.regexp_extract(segment, r"\.[A-Za-z]{1,5}$", 0)
         return F.when(segment.rlike("[0-9]") | (F.length(segment) > 40), F.concat(F.lit("*"), ending)).otherwise(segment)
 
-    return F.transform(F.slice(segments, 1, LEVELS), general)
+    return F.transform(F.slice(segments, 1, levels), general)
 
 
-def template_purity(pages: DataFrame) -> DataFrame:
+def template_purity(pages: DataFrame, levels: int = LEVELS) -> DataFrame:
     """(host, template, purity, branch) for every host and template of ``pages`` (host, template, blocked).
 
     ``blocked`` is null for pages without a label.  ``purity`` is the smoothed share of blocked pages, ``branch``
@@ -60,7 +60,7 @@ def template_purity(pages: DataFrame) -> DataFrame:
     everywhere = leaves.agg(((F.sum("b") + 1) / (F.sum("n") + 2)).alias("purity"))
     start = F.coalesce(F.lit(everywhere.first()[0]), F.lit(0.5))
     judged = leaves.select("host", "template", start.alias("purity"), F.lit("").alias("branch"))
-    for level in range(LEVELS + 1):
+    for level in range(levels + 1):
         own = F.slice("template", 1, level) if level else F.array().cast("array<string>")
         counts = leaves.groupBy("host", own.alias("prefix")).agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
         joined = judged.withColumn("prefix", own).join(counts, ["host", "prefix"])
@@ -81,11 +81,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], page_id: str
     all other pages are blocked if more than ``most`` of their template's pages are.  URLs that are null or
     have no ``://`` have an empty host and path, and are judged like any others.
     """
+    # Labels come from the rules, so pages can't differ below the deepest one.
+    levels = max([LEVELS, *(start.count("/") for _, _, start in rules)])
     host, path = host_and_path(url)
     split = pages.select(F.col(page_id), host.alias("host"), path.alias("path"))
     split = split.withColumn("host", ascii_lower("host"))
-    split = split.withColumn("rule", matching_rule("host", "path", rules)).withColumn("template", path_template("path"))
-    purity = template_purity(split.select("host", "template", (F.col("rule.verdict") == "block").alias("blocked")))
+    split = split.withColumn("rule", matching_rule("host", "path", rules)).withColumn("template", path_template("path", levels))
+    purity = template_purity(split.select("host", "template", (F.col("rule.verdict") == "block").alias("blocked")), levels)
     return split.join(purity, ["host", "template"], "left").select(
         page_id, "host", "path", F.col("rule.rule").alias("rule"),
         F.coalesce("rule.verdict", F.when(F.col("purity") > most, "block").otherwise("allow")).alias("verdict"),

@@ -165,6 +165,13 @@ def test_urls(spark):
     assert found[9][:2] == ("u.net", "") and found[11][2] is None and len(found) == len(urls)
 
 
+def test_deep_rules_tell_deep_branches_apart(spark):
+    urls = [f"http://h.net/a/b/c/{part}/{k}" for part in ("ads", "news") for k in range(40)]
+    rules = [("block", "h.net", "/a/b/c/ads/"), ("allow", "h.net", "/a/b/c/news/")]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).collect()
+    assert all((r.purity > 0.7) if "/ads/" in r.path else (r.purity < 0.3) for r in found) and len(found) == 80
+
+
 def test_templates_learn_from_labelled_pages(spark):
     rows = [("h.net", ["ads", "*"], k % 10 > 0) for k in range(60)] + [("h.net", ["news", "*"], False) for _ in range(60)]
     rows += [("h.net", ["ads", "*"], None), ("new.net", [], None)]
