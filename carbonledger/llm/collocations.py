@@ -116,104 +116,108 @@ def chunks_of(docs: DataFrame) -> DataFrame:
     return found.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n"))
 
 
-def _slots(langs: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    """The bit of a filter that stands for each phrase of the given word hashes."""
+def _mixed(langs: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    """One hash for each phrase of a language, from those of its words."""
     mixed = reduce(lambda h, w: (h ^ (h >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + w, words, langs)
-    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _filter_of(phrases: DataFrame, size: int) -> np.ndarray:
-    """One bit for each phrase (lang, phrase) of ``size`` words.
+class _Parsed:
+    """The words of a table of chunks, with what the counts need about each."""
 
-    Others may share it, so a set bit proves nothing; a clear one proves that no such phrase is there.
+    def __init__(self, rows: pa.Table):
+        self.words, _, self.chunk = _words(rows["chunk"])
+        encoded, lang = self.words.dictionary_encode(), pa.concat_arrays(rows["lang"].chunks).dictionary_encode()
+        self.hashes, self.langs = _hashes(encoded), _hashes(lang)[self.chunk]
+        self.code, self.n_codes = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+        self.number = self.code * len(lang.dictionary) + lang.indices.to_numpy()[self.chunk]
+        places = np.arange(len(self.words))
+        self.own = places - np.searchsorted(self.chunk, self.chunk) < rows["own"].to_numpy()[self.chunk]
+        self.times = rows["n"].to_numpy()[self.chunk]
+        self.pairs = np.flatnonzero(self.chunk[1:] == self.chunk[:-1])  # places of words that another one follows
+
+    def hash_of(self, places: np.ndarray, size: int) -> np.ndarray:
+        return _mixed(self.langs[places], *(self.hashes[places + k] for k in range(size)))
+
+
+def _bits(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (known[hashes >> np.uint64(67 - FILTER_BITS)] >> (hashes >> np.uint64(64 - FILTER_BITS) & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_hashes(chunks: DataFrame, size: int, least: int, known: np.ndarray | None = None) -> np.ndarray:
+    """A filter of the phrases of one or two words that occur ``least`` times or more.
+
+    Only their hashes are counted.  The filter has one bit for many hashes, so a set bit proves nothing, but a clear one
+    proves that a phrase is rarer.  Pairs are counted where the filter ``known`` has both words.
     """
-    def bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _gathered(batches, "phrase"):
-            hashes = _hashes(_words(rows["phrase"])[0].dictionary_encode()).reshape(-1, size)
-            slots = np.unique(_slots(_hashes(_dictionary(rows["lang"])), *hashes.T))
-            part, at = np.unique(slots >> np.uint64(6), return_index=True)
-            bit = np.bitwise_or.reduceat(np.uint64(1) << (slots & np.uint64(63)), at) if len(at) else slots
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(bit.view(np.int64))], ["part", "bits"])
-
-    parts = phrases.mapInArrow(bits, "part bigint, bits bigint").groupBy("part").agg(F.bit_or("bits").alias("bits")).toArrow()
+    sent = chunks.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches, "chunk"):
+            text = _Parsed(rows)
+            places = np.flatnonzero(text.own)
+            if size == 2:
+                good = _bits(sent.value, text.hash_of(np.arange(len(text.words)), 1))
+                places = text.pairs[text.own[text.pairs] & good[text.pairs] & good[text.pairs + 1]]
+            found, which = np.unique(text.hash_of(places, size), return_inverse=True)
+            f = np.zeros(len(found), np.int64)
+            np.add.at(f, which, text.times[places])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(f)], ["hash", "f"])
+
+    frequent = chunks.mapInArrow(count, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
+    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    parts = frequent.groupBy(F.shiftright(slot, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     out[parts["part"].to_numpy()] = parts["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
-
-
-def _dictionary(column: pa.ChunkedArray) -> pa.DictionaryArray:
-    return pa.concat_arrays(column.cast(pa.string()).chunks).dictionary_encode()
+    return out.view(np.uint8)
 
 
-def count_phrases(chunks: DataFrame, sizes: range, known: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, f): occurrences of all phrases of ``sizes`` words in ``chunks``.
+def count_phrases(chunks: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(lang, phrase, size, f): occurrences of phrases of up to LONGEST words.
 
-    With the filter ``known`` of phrases one word shorter than the least size, those holding another one are left out.
+    Left out are those with a word that is not in the filter ``words``, or two neighbours that are not in ``pairs``.
     """
-    sent = None if known is None else chunks.sparkSession.sparkContext.broadcast(np.packbits(known))
+    sent = chunks.sparkSession.sparkContext.broadcast((words, pairs))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if sent is None else np.unpackbits(sent.value).view(bool)
         for rows in _gathered(batches, "chunk"):
-            words, _, chunk = _words(rows["chunk"])
-            if not len(words):
-                continue
-            encoded, lang = words.dictionary_encode(), _dictionary(rows["lang"])
-            places, at = np.arange(len(words)), np.searchsorted(chunk, chunk)
-            own = places - at < rows["own"].to_numpy()[chunk]
-            code = encoded.indices.to_numpy().astype(np.int64)
-            # Equal phrases of one language get equal numbers, from one size to the next.
-            number = code * len(lang.dictionary) + lang.indices.to_numpy()[chunk]
-            times, least = rows["n"].to_numpy(), sizes[0]
-            if bits is None:
-                good = np.ones(len(words), bool)
-            else:
-                hashes, langs = _hashes(encoded), _hashes(lang)[chunk]
-                m = max(0, len(words) - least + 2)
-                good = np.zeros(len(words), bool)  # whether a known phrase begins here
-                good[:m] = bits[_slots(langs[:m], *(hashes[k:m + k] for k in range(least - 1)))]
-            held = places  # where a phrase of the size so far begins
-            for size in range(1, sizes[-1] + 1):
-                if size > 1:
-                    held = held[held + size - 1 < len(words)]
-                    held = held[chunk[held + size - 1] == chunk[held]]
-                needed = size - least + 1  # the place of the last known phrase that a phrase of this size holds
-                if bits is not None and size >= least:
-                    held = held[good[held] & good[held + needed]]
-                elif bits is not None and size == least - 1:
-                    held = held[good[held]]
+            text = _Parsed(rows)
+            known_words, known_pairs = sent.value
+            linked = np.zeros(len(text.words) + LONGEST, bool)  # whether a known pair begins here
+            linked[text.pairs] = _bits(known_pairs, text.hash_of(text.pairs, 2))
+            held = np.flatnonzero(_bits(known_words, text.hash_of(np.arange(len(text.words)), 1)))
+            number = text.number  # equal for equal phrases of one language
+            for size in range(1, LONGEST + 1):
                 if size > 1:
-                    pairs = number[held] * len(encoded.dictionary) + code[held + size - 1]
-                    _, number[held] = np.unique(pairs, return_inverse=True)
-                if size not in sizes:
-                    continue
-                mine = held[own[held]]
+                    held = held[linked[held + size - 2]]
+                    _, number[held] = np.unique(number[held] * text.n_codes + text.code[held + size - 1], return_inverse=True)
+                mine = held[text.own[held]]
                 _, first, which = np.unique(number[mine], return_index=True, return_inverse=True)
                 f = np.zeros(len(first), np.int64)
-                np.add.at(f, which, times[chunk[mine]])
+                np.add.at(f, which, text.times[mine])
                 spots = mine[first]
-                parts = [words.take(pa.array(spots + k)) for k in range(size)]
+                parts = [text.words.take(pa.array(spots + k)) for k in range(size)]
                 phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-                out = pa.table([rows["lang"].take(pa.array(chunk[spots])), phrase, pa.array(f)], ["lang", "phrase", "f"])
-                yield from out.to_batches(10_000)
+                langs = rows["lang"].take(pa.array(text.chunk[spots]))
+                yield from pa.table([langs, phrase, pa.array(np.full(len(f), size, np.int32)), pa.array(f)],
+                                    ["lang", "phrase", "size", "f"]).to_batches(10_000)
 
-    return chunks.mapInArrow(count, "lang string, phrase string, f bigint").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    counted = chunks.mapInArrow(count, "lang string, phrase string, size int, f bigint")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to LONGEST words with ``least`` occurrences or more, and the words of each language.
 
     Returns (lang, phrase, size, f) and (lang, n).  A phrase is no more frequent than its parts, so longer ones
-    are looked for only where two shorter, frequent ones meet.
+    are counted only where frequent pairs of words overlap.
     """
     chunks = stored(chunks_of(docs), "chunks")
-    words = stored(count_phrases(chunks, range(1, 2)), "words")
-    frequent = [words.filter(F.col("f") >= least)]
-    for sizes in (range(2, 3), range(3, LONGEST + 1)):
-        counted = count_phrases(chunks, sizes, _filter_of(frequent[-1].select("lang", "phrase"), sizes[0] - 1))
-        frequent.append(stored(counted.filter(F.col("f") >= least), "phrases"))
-    found = reduce(DataFrame.union, frequent).withColumn("size", F.size(F.split("phrase", " ")))
-    return found, words.groupBy("lang").agg(F.sum("f").alias("n"))
+    words = frequent_hashes(chunks, 1, least)
+    pairs = frequent_hashes(chunks, 2, least, words)
+    found = stored(count_phrases(chunks, words, pairs).filter(F.col("f") >= least), "phrases")
+    return found, chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("n"))
 
 
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", least: int = 100, most: int = 2_000) -> DataFrame:
