@@ -21,6 +21,8 @@ from carbonledger.llm.common import WORD_BYTES, stored, table
 
 THRESHOLD = 0.7
 STEM = 4  # bytes of a word's beginning
+COUNTED_AT_ONCE = 300_000  # features that a task holds
+ID_SLOTS = 1 << 20
 
 
 def held_out(doc_id: str, parts: int, part: int) -> Column:
@@ -36,24 +38,33 @@ def _features(text: bytes | None) -> set[str]:
 
 
 def count_features(docs: DataFrame) -> DataFrame:
-    """(word, t, u): in how many toxic texts and in how many of all texts of ``docs`` (toxic, text) each feature occurs.
-
-    The empty word stands for every text.
-    """
+    """(word, n): in how many texts of ``docs`` each feature occurs.  The empty word stands for every text."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
         for batch in batches:
-            toxic, every = Counter(), Counter()
-            for is_toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = _features(text.as_py()) | {""}
-                every.update(found)
-                if is_toxic:
-                    toxic.update(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(every), pa.string()), pa.array([toxic[w] for w in every], pa.int64()),
-                 pa.array(list(every.values()), pa.int64())], ["word", "t", "u"])
+            for text in batch.column(0):
+                found.update(_features(text.as_py()) | {""})
+            if len(found) > COUNTED_AT_ONCE:
+                yield counted()
+                found.clear()
+        yield counted()
 
-    counted = docs.select("toxic", F.col("text").cast("binary")).mapInArrow(count, "word string, t bigint, u bigint")
-    return counted.groupBy("word").agg(F.sum("t").alias("t"), F.sum("u").alias("u"))
+    counted = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word string, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (id, text) whose id is in ``ids``, without moving the texts of the others.
+
+    A table of at most ID_SLOTS hash values, sent to all tasks, first leaves out nearly every other text.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)).alias("slot")
+    likely = docs.withColumn("slot", slot).join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi")
+    return likely.drop("slot").join(ids, "id", "left_semi")
 
 
 @dataclass
@@ -114,7 +125,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     if not share:
         return ToxicityModel(-700.0, {})
     known = labels.filter("toxic = 1").select("id").distinct()
-    counts = stored(count_features(docs.join(known.withColumn("toxic", F.lit(True)), "id", "left")), "words")
+    in_toxic = count_features(texts_of(docs, known)).withColumnRenamed("n", "t")
+    counts = count_features(docs).withColumnRenamed("n", "u").join(in_toxic, "word", "left").fillna(0, "t")
+    counts = stored(counts, "words")
     texts = counts.filter("word = ''").first()
     if not texts or not texts["t"]:
         return ToxicityModel(-700.0, {})
