@@ -26,6 +26,8 @@ LONGEST = 5  # words of a phrase
 TRIGGER = 32  # one word in so many ends a chunk
 CHUNK_WORDS = 1_024  # a chunk without such a word ends here
 GATHERED_BYTES = 8_000_000  # of text that a task works on at once
+HELD_HASHES = 3_000_000  # counts that a task holds before it hands them on
+FILTERED = 3  # words of the longest phrases whose hashes are counted first
 FILTER_BITS = 24  # a filter has 2 ** FILTER_BITS bits, 2 MB, whatever the size of the corpus
 
 # What each byte of a text is: 0 part of a word, 1 a blank between words, 2 the end of a piece.
@@ -134,35 +136,49 @@ class _Parsed:
         places = np.arange(len(self.words))
         self.own = places - np.searchsorted(self.chunk, self.chunk) < rows["own"].to_numpy()[self.chunk]
         self.times = rows["n"].to_numpy()[self.chunk]
-        self.pairs = np.flatnonzero(self.chunk[1:] == self.chunk[:-1])  # places of words that another one follows
+
+    def places(self, size: int) -> np.ndarray:
+        """Where a phrase of ``size`` words begins."""
+        return np.flatnonzero(self.chunk[size - 1:] == self.chunk[:len(self.chunk) - size + 1])
 
     def hash_of(self, places: np.ndarray, size: int) -> np.ndarray:
         return _mixed(self.langs[places], *(self.hashes[places + k] for k in range(size)))
 
+    def known(self, size: int, filtered: np.ndarray) -> np.ndarray:
+        """For each place whether a phrase of ``size`` words begins there that the filter has."""
+        out = np.zeros(len(self.chunk) + LONGEST, bool)
+        places = self.places(size)
+        out[places] = _bits(filtered, self.hash_of(places, size))
+        return out
+
 
 def _bits(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (known[hashes >> np.uint64(67 - FILTER_BITS)] >> (hashes >> np.uint64(64 - FILTER_BITS) & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def frequent_hashes(chunks: DataFrame, size: int, least: int, known: np.ndarray | None = None) -> np.ndarray:
-    """A filter of the phrases of one or two words that occur ``least`` times or more.
+    """A filter of the phrases of ``size`` words that occur ``least`` times or more.
 
     Only their hashes are counted.  The filter has one bit for many hashes, so a set bit proves nothing, but a clear one
-    proves that a phrase is rarer.  Pairs are counted where the filter ``known`` has both words.
+    proves that a phrase is rarer.  With the filter ``known`` of phrases one word shorter, only those are counted that hold two of them.
     """
     sent = chunks.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table([pa.array([], pa.int64())] * 2, ["hash", "f"])
         for rows in _gathered(batches, "chunk"):
             text = _Parsed(rows)
-            places = np.flatnonzero(text.own)
-            if size == 2:
-                good = _bits(sent.value, text.hash_of(np.arange(len(text.words)), 1))
-                places = text.pairs[text.own[text.pairs] & good[text.pairs] & good[text.pairs + 1]]
-            found, which = np.unique(text.hash_of(places, size), return_inverse=True)
-            f = np.zeros(len(found), np.int64)
-            np.add.at(f, which, text.times[places])
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(f)], ["hash", "f"])
+            places = text.places(size)
+            if sent.value is not None:
+                good = text.known(size - 1, sent.value)
+                places = places[good[places] & good[places + 1]]
+            places = places[text.own[places]]
+            new = pa.table([pa.array(text.hash_of(places, size).view(np.int64)), pa.array(text.times[places])], ["hash", "f"])
+            held = pa.concat_tables([held, new]).group_by("hash").aggregate([("f", "sum")]).rename_columns(["hash", "f"])
+            if held.num_rows > HELD_HASHES:
+                yield from held.to_batches(100_000)
+                held = held.slice(0, 0)
+        yield from held.to_batches(100_000)
 
     frequent = chunks.mapInArrow(count, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
     slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
@@ -173,24 +189,23 @@ def frequent_hashes(chunks: DataFrame, size: int, least: int, known: np.ndarray
     return out.view(np.uint8)
 
 
-def count_phrases(chunks: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+def count_phrases(chunks: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """(lang, phrase, size, f): occurrences of phrases of up to LONGEST words.
 
-    Left out are those with a word that is not in the filter ``words``, or two neighbours that are not in ``pairs``.
+    ``filters`` has those of phrases of 1, 2, ... words.  Phrases that are not in them, or that hold one that is not, are left out.
     """
-    sent = chunks.sparkSession.sparkContext.broadcast((words, pairs))
+    sent = chunks.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _gathered(batches, "chunk"):
             text = _Parsed(rows)
-            known_words, known_pairs = sent.value
-            linked = np.zeros(len(text.words) + LONGEST, bool)  # whether a known pair begins here
-            linked[text.pairs] = _bits(known_pairs, text.hash_of(text.pairs, 2))
-            held = np.flatnonzero(_bits(known_words, text.hash_of(np.arange(len(text.words)), 1)))
+            known = [text.known(size, filtered) for size, filtered in enumerate(sent.value, 1)]
+            held = np.flatnonzero(known[0])
             number = text.number  # equal for equal phrases of one language
             for size in range(1, LONGEST + 1):
                 if size > 1:
-                    held = held[linked[held + size - 2]]
+                    longest = min(size, len(known))
+                    held = held[known[longest - 1][held + size - longest]]
                     _, number[held] = np.unique(number[held] * text.n_codes + text.code[held + size - 1], return_inverse=True)
                 mine = held[text.own[held]]
                 _, first, which = np.unique(number[mine], return_index=True, return_inverse=True)
@@ -211,12 +226,13 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     """All phrases of up to LONGEST words with ``least`` occurrences or more, and the words of each language.
 
     Returns (lang, phrase, size, f) and (lang, n).  A phrase is no more frequent than its parts, so longer ones
-    are counted only where frequent pairs of words overlap.
+    are counted only where frequent shorter ones overlap.
     """
     chunks = stored(chunks_of(docs), "chunks")
-    words = frequent_hashes(chunks, 1, least)
-    pairs = frequent_hashes(chunks, 2, least, words)
-    found = stored(count_phrases(chunks, words, pairs).filter(F.col("f") >= least), "phrases")
+    filters: list[np.ndarray] = []
+    for size in range(1, FILTERED + 1):
+        filters.append(frequent_hashes(chunks, size, least, filters[-1] if filters else None))
+    found = stored(count_phrases(chunks, filters).filter(F.col("f") >= least), "phrases")
     return found, chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("n"))
 
 
