@@ -9,8 +9,9 @@ sub-folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
+from carbonledger.functions.text import file_date_from_path
 from carbonledger.operators.cleaning import PURCHASE_READ_COLUMNS, TRIP_READ_COLUMNS
 from carbonledger.operators.routes import ROUTE_COLUMNS, city_distance_matrix
 from carbonledger.operators.scoring import PURCHASE_SCORE_COLUMNS, TRIP_SCORE_COLUMNS, transfer_leg
@@ -20,7 +21,7 @@ from carbonledger.operators.star import (
     TRIP_FACT_COLUMNS)
 from carbonledger.plans import dashboard, questions, reports
 from carbonledger.plans.model import Footprint
-from carbonledger.plans.warehouse import Warehouse, feed_rejects
+from carbonledger.plans.warehouse import Warehouse, dashboard_totals, feed_rejects, load
 from carbonledger.session import scratch_path
 
 
@@ -83,23 +84,20 @@ def date_dimension(spark: SparkSession, folder: str, store: Warehouse | None = N
     return _added(store or _fresh_warehouse(spark), "date_dimension", footprint(spark, folder).date_dimension.select(*DATE_COLUMNS))
 
 
-def trip_dimension(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
-    return _added(store or _fresh_warehouse(spark), "trip_dimension",
-                  footprint(spark, folder).trip_dimension.select(*TRIP_DIMENSION_COLUMNS))
-
-
-def equipment_dimension(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
-    return _added(store or _fresh_warehouse(spark), "equipment_dimension",
-                  footprint(spark, folder).equipment_dimension.select(*EQUIPMENT_DIMENSION_COLUMNS))
-
-
-def trip_facts(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
-    return _added(store or _fresh_warehouse(spark), "trip_facts", footprint(spark, folder).trip_facts.select(*TRIP_FACT_COLUMNS))
+def _loaded(name: str, feed: str, columns: list[str]):
+    """A job that loads all deliveries of a feed, facts after their dimensions, and returns one of the tables."""
+    def job(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
+        store = store or _fresh_warehouse(spark)
+        load(footprint(spark, folder).inputs, store, None, None, feeds=(feed,))
+        return store.read(name).select(*columns)
+    job.__name__ = name
+    return job
 
 
-def purchase_facts(spark: SparkSession, folder: str, store: Warehouse | None = None) -> DataFrame:
-    return _added(store or _fresh_warehouse(spark), "purchase_facts",
-                  footprint(spark, folder).purchase_facts.select(*PURCHASE_FACT_COLUMNS))
+trip_dimension = _loaded("trip_dimension", "trip", TRIP_DIMENSION_COLUMNS)
+equipment_dimension = _loaded("equipment_dimension", "purchase", EQUIPMENT_DIMENSION_COLUMNS)
+trip_facts = _loaded("trip_facts", "trip", TRIP_FACT_COLUMNS)
+purchase_facts = _loaded("purchase_facts", "purchase", PURCHASE_FACT_COLUMNS)
 
 
 def trips_with_transfer_leg(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,6 +290,16 @@ def daily_load(spark: SparkSession, folder: str, day: str = "2024-05-07") -> Dat
     return wh.daily_load(inputs, store, day)
 
 
+def dashboard_totals_refresh(spark: SparkSession, folder: str, first_part_until: str = "2024-11-30") -> DataFrame:
+    """The dashboard's stored totals after loading all trips in two parts; the second brings those of the first up to date."""
+    inputs, store = footprint(spark, folder).inputs, _fresh_warehouse(spark)
+    undated_or_early = inputs.trips.filter(F.coalesce(file_date_from_path(F.col("source_file")) <= first_part_until, F.lit(True)))
+    late = inputs.trips.filter(file_date_from_path(F.col("source_file")) > first_part_until)
+    for part in (undated_or_early, late):
+        load(inputs.with_frames(trip_feed=part), store, None, None, feeds=("trip",))
+    return dashboard_totals(store)
+
+
 def load_restart_recovery(spark: SparkSession, folder: str, stop_after: str = "trip_dimension") -> DataFrame:
     """Interrupt a backfill after one table, rerun it, rerun it again; row and key counts."""
     from carbonledger.plans import warehouse as wh

@@ -8,11 +8,12 @@ scored once (cutting the lineage with ``checkpoint``) and then written in this o
 3. trip or equipment dimension (new scored ids),
 4. route table (new city pairs),
 5. rejects, partitioned by feed and file date and rewritten per partition,
-6. facts (new ids, scored or not).
+6. facts (new ids, scored or not),
+7. for trips, the dashboard's totals.
 
-The staff dimension is rebuilt in full from the rosters.  Records whose id came with an earlier
-delivery are left out before step 1, and versions of a record are ordered by file
-date, so loading a window at once gives the tables that loading its days one by one
+The staff dimension is rebuilt in full from the rosters.  An id belongs to the delivery day that first brought it;
+records that repeat one from another day are left out before step 1.  Versions of a record are ordered by
+file date, so loading a window at once gives the tables that loading its days one by one
 gives.  Writes append only missing keys (and rejects replace whole partitions), so re-running an
 interrupted or finished load converges to the same tables.  There is no loop over days.
 """
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +34,7 @@ from carbonledger.functions.text import file_date_from_path
 from carbonledger.operators import star
 from carbonledger.operators.cleaning import FeedRead
 from carbonledger.operators.routes import ROUTE_COLUMNS, build_routes
+from carbonledger.plans import dashboard
 from carbonledger.plans.model import Footprint
 from carbonledger.sources.tables import Inputs
 
@@ -59,6 +61,8 @@ KEYS = {
 REJECT_COLUMNS = ["source_file", "site_code", "record_id", "reason", "delivered_time", "feed",
                   "file_date"]
 
+FEEDS = ("staff", "trip", "purchase")
+
 DEFAULT_START = "2024-04-29"
 DEFAULT_END = "2024-12-31"
 
@@ -136,12 +140,16 @@ class Warehouse:
         return out
 
 
-def in_window(inputs: Inputs, start: str, end: str) -> Inputs:
-    """Inputs whose feeds hold only deliveries with file date in [start, end]."""
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+def in_window(inputs: Inputs, start: str | None, end: str | None) -> Inputs:
+    """Inputs whose feeds hold only deliveries with file date in [start, end].
 
+    Either end may be left open with None.  With both open, files without a valid date are kept as well.
+    """
     def window(df: DataFrame) -> DataFrame:
-        return df.filter(file_date_from_path(F.col("source_file")).between(lo, hi))
+        day = file_date_from_path(F.col("source_file"))
+        if start is not None:
+            df = df.filter(day >= F.lit(start).cast("date"))
+        return df if end is None else df.filter(day <= F.lit(end).cast("date"))
 
     return inputs.with_frames(trip_feed=window(inputs.trips), purchase_feed=window(inputs.purchases))
 
@@ -152,13 +160,13 @@ class FeedBatch:
 
     feed: str
     key: str
-    rows: DataFrame      # every clean record not loaded from an earlier delivery, with ges and reject_reason
+    rows: DataFrame      # every clean record not loaded from another day's delivery, with ges and reject_reason
     repeated: DataFrame  # the clean records that were
     read: FeedRead       # the parsed feed, for its rejects and duplicates
 
 
-def loaded_earlier(warehouse: Warehouse, feed: str, key: str, rows: DataFrame) -> DataFrame:
-    """Ids of ``rows`` that the warehouse took from a delivery of an earlier date.
+def loaded_before(warehouse: Warehouse, feed: str, key: str, rows: DataFrame) -> DataFrame:
+    """Ids of ``rows`` that the warehouse has from a delivery of another day.
 
     Stored ids are first reduced to those of the batch, so the comparison stays as small as the batch.
     """
@@ -166,14 +174,14 @@ def loaded_earlier(warehouse: Warehouse, feed: str, key: str, rows: DataFrame) -
     if known is None:
         return rows.select(key).limit(0)
     known = known.withColumnRenamed("file_date", "loaded_from").join(rows.select(key), key, "left_semi")
-    return rows.join(known, key).filter("loaded_from < file_date").select(key)
+    return rows.join(known, key).filter(~F.col("loaded_from").eqNullSafe(F.col("file_date"))).select(key)
 
 
 def prepare_feed(fp: Footprint, warehouse: Warehouse, feed: str) -> FeedBatch:
     scoring, read, key = ((fp.trip_scoring, fp.trips_read, "id_mission") if feed == "trip" else
                           (fp.purchase_scoring, fp.purchases_read, "id_materielinfo"))
     rows = scoring.rows.checkpoint(eager=True)
-    earlier = loaded_earlier(warehouse, feed, key, rows).checkpoint(eager=True)
+    earlier = loaded_before(warehouse, feed, key, rows).checkpoint(eager=True)
     return FeedBatch(feed, key, rows.join(earlier, key, "left_anti"), rows.join(earlier, key, "left_semi"), read)
 
 
@@ -185,13 +193,35 @@ def feed_rejects(feed: str, rows: DataFrame, read: FeedRead) -> DataFrame:
     return read.rejects.select(*REJECT_COLUMNS).unionByName(unscored)
 
 
+def refresh_totals(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Bring the table ``dashboard_totals`` up to date with the trips of a load.
+
+    The load's own trips are summed up for each delivery day, once, as a day's trips never change.  The months they
+    fall in are then added up anew from these sums, so neither trips nor facts of other loads are read.
+    """
+    day = F.coalesce(F.col("file_date").cast("string"), F.lit("")).alias("delivered")
+    trips = dashboard.trip_rows(rows, day)
+    # One file for each load, so that a day is stored whole or not at all.
+    warehouse.append_new("dashboard_totals_by_day", dashboard.totals(trips, "delivered").coalesce(1), ["delivered"])
+    touched = trips.select("annee", "mois").distinct()
+    months = warehouse.read("dashboard_totals_by_day").join(F.broadcast(touched), ["annee", "mois"], "left_semi")
+    merged = months.groupBy(*dashboard.TOTAL_KEYS).agg(F.sum("n_trips").alias("n_trips"), F.sum("total_ges").alias("total_ges"))
+    warehouse.replace_partitions("dashboard_totals", merged.coalesce(1), "annee", "mois")
+
+
+def dashboard_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored totals, in the columns of ``dashboard.totals``."""
+    return warehouse.read("dashboard_totals").select(*dashboard.TOTAL_KEYS, "n_trips", "total_ges")
+
+
 class Interrupted(RuntimeError):
     """Raised by a load told to stop after a given table (to test recovery)."""
 
 
-def load(inputs: Inputs, warehouse: Warehouse, start: str = DEFAULT_START, end: str = DEFAULT_END,
-         stop_after: str | None = None, inspect: Callable[[FeedBatch], None] | None = None) -> None:
-    """Load every delivery with file date in [start, end] into the warehouse.
+def load(inputs: Inputs, warehouse: Warehouse, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END,
+         stop_after: str | None = None, inspect: Callable[[FeedBatch], None] | None = None,
+         feeds: Sequence[str] = FEEDS) -> None:
+    """Load every delivery of ``feeds`` with file date in [start, end] into the warehouse.
 
     An id belongs to the delivery that first brought it, which is recorded before anything else
     is written.  Later deliveries of that id change no table; a rerun of the same one completes it.
@@ -227,8 +257,12 @@ def load(inputs: Inputs, warehouse: Warehouse, start: str = DEFAULT_START, end:
             write("routes", lambda: warehouse.append_new("routes", build_routes(rows, window).select(*ROUTE_COLUMNS)))
         write("rejects", lambda: warehouse.replace_partitions("rejects", feed_rejects(feed, rows, batch.read), "feed", "file_date"))
         write(f"{feed}_facts", lambda: warehouse.append_new(f"{feed}_facts", facts(rows)))
+        if feed == "trip":
+            write("dashboard_totals", lambda: refresh_totals(warehouse, rows))
 
     for part, step in (("staff", load_staff), ("trip", lambda: load_feed("trip")), ("purchase", lambda: load_feed("purchase"))):
+        if part not in feeds:
+            continue
         try:
             step()
         except Interrupted:

@@ -6,10 +6,14 @@ Deliveries are laid out, at any depth below a root folder, as
     <SITE>/INFORMATIQUE/MATERIEL_INFORMATIQUE_<yyyyMMdd>.txt
     <SITE>/PERSONNEL_<SITE>.txt
 
-Files with other names are skipped.  Each file begins with a line that names its columns.  A field
+or, with the folders' prefix as an argument, as
+
+    <PREFIX>_<SITE>/<PREFIX>_<SITE>_MISSION/MISSION_<yyyyMMdd>.txt
+
+and likewise for the others.  Files with other names are skipped.  Each file begins with a line that names its columns.  A field
 may stand in double quotes, where ';' is text and '""' is one quote.  Every row keeps the path it came
-from, relative to the root's parent (``feeds/PARIS/MISSION/MISSION_20240507.txt``), which tells the office
-and the delivery date.  A line with too many or too few fields, or without an id, is
+from, relative to the root's parent and without the prefix (``feeds/PARIS/MISSION/MISSION_20240507.txt``), which
+tells the office and the delivery date.  A line with too many or too few fields, or without an id, is
 kept whole as a corrupt line, so one bad line never shifts values or fails a file.
 """
 
@@ -58,22 +62,28 @@ def _value(field: Column) -> Column:
     return F.nullif(F.when(quoted & field.startswith('"') & field.endswith('"'), inner).otherwise(field), F.lit(""))
 
 
-def delivered_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """One row per line of the files of ``feed`` ('trip', 'purchase' or 'roster') below ``root``.
+TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-    Returns source_file, site_code, file_date (NULL for rosters), the feed's columns as text, and
-    corrupt_line.  A corrupt line has only NULLs in the feed's columns.  Blank lines and headers are left out.
-    """
-    delivery, root = DELIVERIES[feed], root.rstrip("/")
-    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root)
-    below = F.element_at(F.split(F.col("_metadata.file_path"), rf"\Q{folder}\E/", 2), 2)
-    text = spark.read.options(recursiveFileLookup="true", pathGlobFilter=delivery.names, lineSep="\n").text(root)
+
+def _source_file(path: Column, root: str, prefix: str) -> Column:
+    """The path of a file relative to the parent of ``root``, in the plain layout."""
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # Spark gives paths percent-encoded
+    below = F.element_at(F.split(decoded, rf"\Q{folder}\E/", 2), 2)
+    if prefix:
+        office = rf"(^|/)\Q{prefix}\E_([^/]+)/"
+        below = F.regexp_replace(below, rf"{office}\Q{prefix}\E_\2_(MISSION|INFORMATIQUE)/", "$1$2/$3/")
+        below = F.regexp_replace(below, office, "$1$2/")
+    return F.concat(F.lit(folder.rsplit("/", 1)[-1] + "/"), below)
+
+
+def parsed_lines(text: DataFrame, path: str, root: str, feed: str, prefix: str = "") -> DataFrame:
+    """The lines of ``feed`` among ``text`` (value, and the column ``path``), as ``delivered_lines`` gives them."""
+    delivery = DELIVERIES[feed]
     header = rf'^"?{delivery.columns[0].upper()}"?(?:;|\z)'
-    lines = (text.select(F.concat(F.lit(folder.rsplit("/", 1)[-1] + "/"), below).alias("source_file"), F.col("value").alias("line"))
+    lines = (text.select(_source_file(F.col(path), root, prefix).alias("source_file"), F.col("value").alias("line"))
              .withColumn("file_date", file_date_from_path(F.col("source_file")) if delivery.dated else F.lit(None).cast("date"))
              .filter(F.col("source_file").rlike(delivery.path) & ~F.col("line").rlike(r"(?U)^\s*\z") & ~F.col("line").rlike(header)))
-    if delivery.dated:
-        lines = lines.filter(F.col("file_date").isNotNull())
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), "line"), F.lit(_FIELD), F.lit(1)), _value)
     parsed = lines.withColumn("fields", fields)
     sound = (F.size("fields") == len(delivery.columns)) & F.get("fields", F.lit(0)).isNotNull()
@@ -83,26 +93,42 @@ def delivered_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
         F.when(~sound, F.col("line")).alias("corrupt_line"))
 
 
-def delivered_records(spark: SparkSession, root: str) -> DataFrame:
+def delivered_lines(spark: SparkSession, root: str, feed: str, prefix: str = "") -> DataFrame:
+    """One row per line of the files of ``feed`` ('trip', 'purchase' or 'roster') below ``root``.
+
+    Returns source_file, site_code, file_date (NULL for rosters, and if the name's digits are no date), the feed's
+    columns as text, and corrupt_line.  A corrupt line has only NULLs in the feed's columns.  Blank lines and headers
+    are left out.
+    """
+    text = spark.read.options(pathGlobFilter=DELIVERIES[feed].names, **TEXT_OPTIONS).text(root)
+    return parsed_lines(text, "_metadata.file_path", root, feed, prefix)
+
+
+def sound_rows(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines that are not corrupt, in the raw-table shape."""
+    return lines.filter("corrupt_line IS NULL").select(*DELIVERIES[feed].columns, "source_file")
+
+
+def delivered_records(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """All lines of the delivered trip and purchase files, the columns of both feeds side by side."""
-    parts = [delivered_lines(spark, root, feed).withColumn("feed", F.lit(feed)) for feed in ("trip", "purchase")]
+    parts = [delivered_lines(spark, root, feed, prefix).withColumn("feed", F.lit(feed)) for feed in ("trip", "purchase")]
     columns = dict.fromkeys(("source_file", "feed", "site_code", "file_date", "id_mission", "id_materielinfo",
                              *TRIP_FEED_COLUMNS, *PURCHASE_FEED_COLUMNS, "corrupt_line"))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*columns)
 
 
 def read_delivered(spark: SparkSession, root: str, table: str, start: str | None = None,
-                   end: str | None = None) -> DataFrame:
+                   end: str | None = None, prefix: str = "") -> DataFrame:
     """The sound lines of one feed's files under ``root``, in the raw-table shape.
 
     ``table`` is 'trip_feed', 'purchase_feed' or 'staff_roster'; ``start`` and
     ``end`` (ISO dates, inclusive, either may be left out) restrict the daily feeds by file name.
     """
     feed = next(name for name, delivery in DELIVERIES.items() if delivery.table == table)
-    rows = delivered_lines(spark, root, feed).filter("corrupt_line IS NULL")
+    rows = delivered_lines(spark, root, feed, prefix)
     if DELIVERIES[feed].dated:
         if start is not None:
             rows = rows.filter(F.col("file_date") >= F.lit(start).cast("date"))
         if end is not None:
             rows = rows.filter(F.col("file_date") <= F.lit(end).cast("date"))
-    return rows.select(*DELIVERIES[feed].columns, "source_file")
+    return sound_rows(rows, feed)

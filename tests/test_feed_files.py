@@ -5,6 +5,7 @@ from carbonledger.plans.folder_load import load_folder
 from carbonledger.plans.warehouse import TABLES, Warehouse
 from carbonledger.session import scratch_path
 from carbonledger.sources.feeds import delivered_records, read_delivered
+from carbonledger.streaming import text_files
 from tests.helpers import make_inputs
 
 HEADER = ("ID_MISSION;ID_PERSONNEL;NOM_PERSONNEL;PRENOM_PERSONNEL;DATE_MISSION;TYPE_MISSION;"
@@ -89,3 +90,41 @@ def test_folder_load_accounts_for_every_line(spark, tmp_path):
         assert {(r.feed, r.outcome): r.row_count for r in result} == expected
         sizes.append([store.read(name).count() for name in (*TABLES, "corrupt_lines")])
     assert sizes[0] == sizes[1] and sizes[0][-1] == 4
+
+
+def test_prefixed_folders_below_a_folder_with_spaces(spark, tmp_path):
+    root = tmp_path / "my data+50%"
+    office = root / "CO_2_PARIS" / "CO_2_PARIS_MISSION"
+    office.mkdir(parents=True)
+    line = "P_1;KeyPers_Paris_1;A;B;2024-05-07 10:00:00;Conference;Paris;France;London;England;Avion;oui\n"
+    (office / "MISSION_20240507.txt").write_text(HEADER + line, encoding="utf-8")
+    (office / "MISSION_20249999.txt").write_text(line, encoding="utf-8")
+    (office.parent / "PERSONNEL_PARIS.txt").write_text("KeyPers_Paris_1;A;B;Cadre;1980-01-01\n", encoding="utf-8")
+    rows = read_delivered(spark, str(root), "trip_feed", prefix="CO_2").collect()
+    folder = "my data+50%/PARIS"
+    assert {r.source_file for r in rows} == {f"{folder}/MISSION/MISSION_20240507.txt", f"{folder}/MISSION/MISSION_20249999.txt"}
+    assert read_delivered(spark, str(root), "staff_roster", prefix="CO_2").first().source_file == f"{folder}/PERSONNEL_PARIS.txt"
+    assert read_delivered(spark, str(root), "trip_feed").count() == 0
+
+
+def test_stream_of_text_files_accounts_for_every_line(spark, tmp_path):
+    deliver(tmp_path / "inbox")
+    lookups = make_inputs(spark, catalogue=[(1, "Ecran", "X", 300.0)])
+    root = scratch_path(spark, "test-text-stream")
+    store = Warehouse(spark, f"{root}/warehouse")
+
+    def run():
+        text_files.start_file_stream(lookups, store, str(tmp_path / "inbox"), f"{root}/checkpoint").awaitTermination()
+        return {(str(r.file_date), r.feed, r.outcome): r.row_count for r in text_files.outcomes(store).collect()}
+
+    first = {("2024-05-07", "trip", "corrupt"): 3, ("2024-05-07", "trip", "rejected"): 1, ("2024-05-07", "trip", "duplicate"): 1,
+             ("2024-05-07", "trip", "loaded"): 1, ("2024-05-08", "purchase", "loaded"): 1}
+    assert run() == first
+    # A later day sends the trip again and brings a new one; the stream goes on from its checkpoint.
+    line = "P_{};KeyPers_Paris_1;A;B;2024-05-09 10:00:00;Conference;Paris;France;Berlin;Allemagne;{};oui\n"
+    (tmp_path / "inbox/01/PARIS/MISSION/MISSION_20240509.txt").write_text(line.format(1, "Avion") + line.format(9, "?"), encoding="utf-8")
+    expected = first | {("2024-05-09", "trip", "duplicate"): 1, ("2024-05-09", "trip", "unscored"): 1}
+    assert run() == expected and run() == expected
+    text = spark.read.text(str(tmp_path / "inbox"), recursiveFileLookup=True).select("value", "_metadata.file_path")
+    text_files.load_batch(text.filter("file_path LIKE '%20240509%'"), lookups, store, str(tmp_path / "inbox"))  # a replay
+    assert run() == expected and store.read("trip_facts").count() == 2 and store.read("trip_dimension").first().ville_destination == "London"
