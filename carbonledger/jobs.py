@@ -19,7 +19,7 @@ from carbonledger.operators.staff import STAFF_COLUMNS
 from carbonledger.operators.star import (
     DATE_COLUMNS, EQUIPMENT_DIMENSION_COLUMNS, PURCHASE_FACT_COLUMNS, TRIP_DIMENSION_COLUMNS,
     TRIP_FACT_COLUMNS)
-from carbonledger.plans import dashboard, questions, reports
+from carbonledger.plans import dashboard, patterns, questions, reports
 from carbonledger.plans.model import Footprint
 from carbonledger.plans.warehouse import Warehouse, dashboard_totals, feed_rejects, load
 from carbonledger.session import scratch_path
@@ -227,11 +227,11 @@ def dashboard_top_destination(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports -----------------------------------------------------------------
 
-def _report(name: str):
+def _report(name: str, module=reports):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return getattr(reports, name)(footprint(spark, folder))
+        return getattr(module, name)(footprint(spark, folder))
     job.__name__ = name
-    job.__doc__ = getattr(reports, name).__doc__
+    job.__doc__ = getattr(module, name).__doc__
     return job
 
 
@@ -265,6 +265,8 @@ same_day_only = _report("same_day_only")
 office_route_matrix = _report("office_route_matrix")
 double_entry_suspects = _report("double_entry_suspects")
 trip_correction_restatement = _report("trip_correction_restatement")
+employee_journeys = _report("employee_journeys", patterns)
+unusual_office_days = _report("unusual_office_days", patterns)
 
 # -- warehouse loads (write below the checkpoint folder) -------------------
 

@@ -63,6 +63,26 @@ def totals(trips: DataFrame, *more: str) -> DataFrame:
     return trips.groupBy(*TOTAL_KEYS, *more).agg(F.count("*").alias("n_trips"), F.sum("ges").alias("total_ges"))
 
 
+LEVEL_KEYS = ("annee", "mois", "ville_depart", "transport", "type_mission")
+
+
+def totals_at_all_levels(source: Footprint | DataFrame) -> DataFrame:
+    """Totals for every combination of the filters year, month, origin, mode and purpose, set or not.
+
+    ``level`` names the columns that are set; the others are NULL and stand for all values.  A missing value of a
+    column that is set is a group of its own.  The trips are summed up once, before they are grouped in all ways.
+    """
+    finest = source if isinstance(source, DataFrame) else totals(trip_table(source))
+    n, ges = F.coalesce(F.sum("n_trips"), F.lit(0)).alias("n_trips"), F.sum("total_ges").alias("total_ges")
+    unset = F.grouping_id()  # one bit for each column, the first one highest
+    names = [F.when(F.bitwise_not(unset).bitwiseAND(1 << k) != 0, F.lit(c)) for k, c in enumerate(reversed(LEVEL_KEYS))]
+    grouped = finest.cube(*LEVEL_KEYS).agg(F.concat_ws(",", *reversed(names)).alias("level"), n, ges)
+    # The grand total is there even without any trips.
+    total = finest.agg(n, ges).withColumn("level", F.lit(""))
+    return (grouped.filter("level != ''").unionByName(total, allowMissingColumns=True)
+            .select("level", *LEVEL_KEYS, "n_trips", "total_ges"))
+
+
 def _rows(source: Footprint | DataFrame) -> DataFrame:
     return source.withColumnRenamed("total_ges", "ges") if isinstance(source, DataFrame) else trip_table(source)
 

@@ -124,7 +124,7 @@ def test_stream_of_text_files_accounts_for_every_line(spark, tmp_path):
     line = "P_{};KeyPers_Paris_1;A;B;2024-05-09 10:00:00;Conference;Paris;France;Berlin;Allemagne;{};oui\n"
     (tmp_path / "inbox/01/PARIS/MISSION/MISSION_20240509.txt").write_text(line.format(1, "Avion") + line.format(9, "?"), encoding="utf-8")
     expected = first | {("2024-05-09", "trip", "duplicate"): 1, ("2024-05-09", "trip", "unscored"): 1}
-    assert run() == expected and run() == expected
+    assert run() == expected
     text = spark.read.text(str(tmp_path / "inbox"), recursiveFileLookup=True).select("value", "_metadata.file_path")
     text_files.load_batch(text.filter("file_path LIKE '%20240509%'"), lookups, store, str(tmp_path / "inbox"))  # a replay
     assert run() == expected and store.read("trip_facts").count() == 2 and store.read("trip_dimension").first().ville_destination == "London"
