@@ -74,4 +74,4 @@ def start_file_stream(lookups: Inputs, store: Warehouse, root: str, checkpoint:
 
 def outcomes(store: Warehouse) -> DataFrame:
     """What happened to the lines of each delivery day so far."""
-    return store.read(OUTCOMES).drop("day")
+    return store.read(OUTCOMES).select("file_date", "feed", "outcome", "row_count", "total_ges")
