@@ -27,6 +27,7 @@ TRIGGER = 32  # one word in so many ends a chunk
 CHUNK_WORDS = 1_024  # a chunk without such a word ends here
 GATHERED_BYTES = 8_000_000  # of text that a task works on at once
 HELD_HASHES = 3_000_000  # counts that a task holds before it hands them on
+HELD_PHRASES = 500_000  # the same for phrases with their texts
 FILTERED = 3  # words of the longest phrases whose hashes are counted first
 FILTER_BITS = 24  # a filter has 2 ** FILTER_BITS bits, 2 MB, whatever the size of the corpus
 
@@ -196,8 +197,12 @@ def count_phrases(chunks: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """
     sent = chunks.sparkSession.sparkContext.broadcast(filters)
 
+    names = ["lang", "phrase", "size", "f"]
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = pa.table([pa.array([], kind) for kind in (pa.string(), pa.string(), pa.int32(), pa.int64())], names)
         for rows in _gathered(batches, "chunk"):
+            found = [counted]
             text = _Parsed(rows)
             known = [text.known(size, filtered) for size, filtered in enumerate(sent.value, 1)]
             held = np.flatnonzero(known[0])
@@ -215,11 +220,14 @@ def count_phrases(chunks: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 parts = [text.words.take(pa.array(spots + k)) for k in range(size)]
                 phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
                 langs = rows["lang"].take(pa.array(text.chunk[spots]))
-                yield from pa.table([langs, phrase, pa.array(np.full(len(f), size, np.int32)), pa.array(f)],
-                                    ["lang", "phrase", "size", "f"]).to_batches(10_000)
-
-    counted = chunks.mapInArrow(count, "lang string, phrase string, size int, f bigint")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+                found.append(pa.table([langs, phrase, pa.array(np.full(len(f), size, np.int32)), pa.array(f)], names))
+            counted = pa.concat_tables(found).group_by(names[:3]).aggregate([("f", "sum")]).rename_columns(names)
+            if counted.num_rows > HELD_PHRASES:
+                yield from counted.to_batches(10_000)
+                counted = counted.slice(0, 0)
+        yield from counted.to_batches(10_000)
+
+    return chunks.mapInArrow(count, "lang string, phrase string, size int, f bigint").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
