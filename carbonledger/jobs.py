@@ -19,7 +19,7 @@ from carbonledger.operators.staff import STAFF_COLUMNS
 from carbonledger.operators.star import (
     DATE_COLUMNS, EQUIPMENT_DIMENSION_COLUMNS, PURCHASE_FACT_COLUMNS, TRIP_DIMENSION_COLUMNS,
     TRIP_FACT_COLUMNS)
-from carbonledger.plans import dashboard, patterns, questions, reports
+from carbonledger.plans import corrections, dashboard, meetings, patterns, questions, reports
 from carbonledger.plans.model import Footprint
 from carbonledger.plans.warehouse import Warehouse, dashboard_totals, feed_rejects, load
 from carbonledger.session import scratch_path
@@ -267,6 +267,10 @@ double_entry_suspects = _report("double_entry_suspects")
 trip_correction_restatement = _report("trip_correction_restatement")
 employee_journeys = _report("employee_journeys", patterns)
 unusual_office_days = _report("unusual_office_days", patterns)
+nearest_airport_city = _report("nearest_airport_city", corrections)
+label_correction_suggestions = _report("label_correction_suggestions", corrections)
+unknown_employee_matches = _report("unknown_employee_matches", corrections)
+meeting_place_savings = _report("meeting_place_savings", meetings)
 
 # -- warehouse loads (write below the checkpoint folder) -------------------
 
