@@ -10,8 +10,9 @@ trained on the resulting probabilities.  It decides which candidates are reporte
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from carbonledger.llm.common import stored, table
 
 KINDS = ("email", "ip", "card", "phone", "account", "name")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_BEFORE_AT = string.ascii_letters + string.digits + "._%+-"
+_AFTER_AT = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -66,21 +68,30 @@ def _card(text: str) -> bool:
 
 
 _STRICT: dict[str, tuple[re.Pattern[str], Callable[[str], bool]]] = {
-    "email": (_EMAIL, lambda s: True),
-    "ip": (_IP, lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split("."))),
+    "ip": (_IP, lambda s: all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in s.split("."))),
     "card": (_CARD, _card),
     "phone": (_PHONE, lambda s: 9 <= len(_digits(s)) <= 15),
 }
 
 
-def certain_spans(text: str) -> list[tuple[int, int, str]]:
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each mail address, looked for around every @ so that long words take no longer than short ones."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_BEFORE_AT))
+        rest = _AFTER_AT.match(text, at) if start < at else None
+        if rest:
+            yield start, rest.end()
+        free = rest.end() if rest else at + 1
+        at = text.find("@", free)
+
+
+def certain_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of what the strict patterns find, in order."""
-    found = []
-    has_digit = _DIGIT.search(text) is not None
-    for number, kind in enumerate(_STRICT):
-        if {"email": "@" in text, "phone": has_digit and "+" in text}.get(kind, has_digit):
-            pattern, holds = _STRICT[kind]
-            found += [(m.start(), number, m.end()) for m in pattern.finditer(text) if holds(m[0])]
+    found = [(start, 0, end) for start, end in _emails(text)]
+    if _DIGIT.search(text):
+        for kind, (pattern, holds) in _STRICT.items():
+            found += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text) if holds(m[0])]
     return sorted(found)
 
 
@@ -107,7 +118,7 @@ def _vote(kind: str, span: str) -> tuple[str, str]:
     return "0", "+" if _without_accents(span.split()[0]) in GIVEN_NAMES else "-"
 
 
-def candidate_spans(text: str, taken: list[tuple[int, int, str]]) -> list[dict]:
+def candidate_spans(text: str, taken: list[tuple[int, int, int]]) -> list[dict]:
     """Candidates that no certain span overlaps, with the labelers' votes and what the classifier looks at."""
     found = []
     patterns = []
@@ -240,7 +251,7 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """(doc_id, spans) for every row, see ``reported``.
 
     Offsets count characters, end exclusive.  Null and empty texts have no spans.  Repeated rows
-    get equal results.
+    get equal results.  Texts may be of any length: the time grows in proportion.
     """
     found = stored(docs.select(F.col(doc_id), find_spans(text).alias("spans")), "personal-spans")
     return found.select(doc_id, reported("spans", train_classifier(found)).alias("spans"))
@@ -253,9 +264,9 @@ def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     found = stored(docs.select(find_spans(text).alias("spans")).filter(F.exists("spans", lambda s: s["votes"].isNotNull())),
                    "personal-spans")
-    spans = reported("_spans", train_classifier(found))
-    return docs.withColumn("_spans", find_spans(text)).withColumn("_spans", spans).withColumn(
-        text, masked(text, "_spans")).drop("_spans")
+    name = max(docs.columns, key=len) + "_spans"  # longer than any column, and so new
+    return docs.withColumn(name, find_spans(text)).withColumn(name, reported(name, train_classifier(found))).withColumn(
+        text, masked(text, name)).drop(name)
 
 
 def spans_text(spans: Column) -> Column:
@@ -289,7 +300,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_spans(table(spark, folder, "documents"))
     certain = F.filter("spans", lambda s: s["certain"])
     kinds = F.transform(certain, lambda s: s["kind"])
-    counts = [F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in _STRICT]
-    return found.select("doc_id", *(n.cast("bigint").alias(f"n_{k}") for n, k in zip(counts, _STRICT, strict=True)),
+    strict = ("email", *_STRICT)
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in strict]
+    return found.select("doc_id", *(n.cast("bigint").alias(f"n_{k}") for n, k in zip(counts, strict, strict=True)),
                         F.sha2(spans_text(certain), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))

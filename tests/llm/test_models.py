@@ -97,6 +97,17 @@ def test_best_encodings_match_all_ways(vocabulary, text):
     assert b"".join(vocabulary.decoded[k] for k in ids)[1:].decode() == text
 
 
+def test_long_words_are_cut_where_no_piece_crosses(vocabulary, monkeypatch):
+    texts = ["日本語の文章です。" * 60 + "the end", "word" * 100 + "中文the " + "é中" * 200]
+    found = pieces.encode_batch(texts, vocabulary, 3)
+    monkeypatch.setattr(pieces, "_LONG", 10 ** 9)
+    for (ids, scores), (whole, whole_scores) in zip(found, pieces.encode_batch(texts, vocabulary, 3), strict=True):
+        assert ids.tolist() == whole.tolist() and np.allclose(scores, whole_scores)
+    monkeypatch.undo()
+    (ids, _), = pieces.encode_batch(["漢字仮名交じり文" * 50_000], vocabulary, 3)
+    assert pieces.decode_ids(ids, vocabulary.decoded) == "漢字仮名交じり文" * 50_000
+
+
 def test_encoding_round_trip(spark, vocabulary):
     texts = [None, "", "  two  spaces ", "▁▁ \x00 \x7f 😀 日本語\r\n", "x" * 20_000, "word " * 5_000, "same", "same"]
     rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id int, text string, ids int")
