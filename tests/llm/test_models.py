@@ -53,14 +53,59 @@ def test_copies_group_under_the_first(spark):
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
 
 
-def test_context_tree_is_a_distribution_and_learns(spark):
-    texts = [("abab" * 20,), ("abba abab" * 9,), (None,), ("",), ("ünï",)]
-    tree = language_model.train(spark.createDataFrame(texts, "text string"), depth=3)
-    assert np.allclose((10.0 ** tree.log_prob.astype(float)).sum(1), 1, atol=1e-4)
-    likely, unlikely, empty = tree.scores([b"abababab", b"zqxjzqxj", b""])
-    assert likely > unlikely and empty < 0
-    nothing = language_model.train(spark.createDataFrame([], "text string"), depth=2)
-    assert nothing.scores([b"abc"])[0] == pytest.approx(4 * math.log10(1 / 256), rel=1e-3)
+def tree_score(learnt, text, depth):
+    """The context tree's log10 probability of a text, decision by decision from the definition."""
+    counts, longer = {}, {}
+    for data, n in [(t, 1) for t in learnt] + [(text, 0)]:
+        data = b"\xff" * depth + data + b"\xff"
+        for at in range(depth, len(data)):
+            for k in range(8):
+                decided, bit = (k, data[at] >> 8 - k), data[at] >> 7 - k & 1
+                for length in range(depth + 1):
+                    key = data[at - length:at], decided
+                    counts.setdefault(key, [0, 0])[bit] += n
+                    if length:
+                        longer.setdefault((key[0][1:], decided), set()).add(key)
+
+    def own(key):
+        zeros, ones = counts[key]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    def weighted(key):
+        if len(key[0]) == depth:
+            return own(key)
+        return np.logaddexp(own(key), sum(map(weighted, longer[key]))) - math.log(2)
+
+    total, data = 0.0, b"\xff" * depth + text + b"\xff"
+    for at in range(depth, len(data)):
+        for k in range(8):
+            mixed, left, one = 0.0, 1.0, 0.5
+            for length in range(depth + 1):
+                key = data[at - length:at], (k, data[at] >> 8 - k)
+                zeros, ones = counts[key]
+                one = (ones + 0.5) / (zeros + ones + 1) if zeros + ones else one
+                share = 1.0 if length == depth else math.exp(own(key) - math.log(2) - weighted(key))
+                mixed, left = mixed + left * share * one, left * (1 - share)
+            total += math.log10(mixed if data[at] >> 7 - k & 1 else 1 - mixed)
+    return total
+
+
+@pytest.mark.parametrize(("depth", "lookup"), [(5, 1 << 22), (5, 40), (2, 0), (7, 1 << 22)])
+def test_scores_match_the_definition_of_the_context_tree(spark, monkeypatch, depth, lookup):
+    monkeypatch.setattr(language_model, "SLAB", 50)
+    texts = ["abab" * 12, "abba abab " * 5, None, "", "ünï", "ABAB", "zq", ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(rows, rows.doc_id < 5, depth=depth, lookup=lookup).collect()}
+    plain = [(t or "").encode().lower() for t in texts]
+    for k, text in enumerate(plain):
+        # A text that is scored adds contexts without counts, which code nothing and so change no weight.
+        assert found[k] == pytest.approx(tree_score(plain[:5], text, depth), rel=1e-5)
+
+
+def test_nothing_to_learn_from(spark):
+    rows = spark.createDataFrame([(1, "abc")], "doc_id bigint, text string")
+    assert language_model.score_texts(rows, rows.doc_id < 0).first().score == pytest.approx(4 * math.log10(1 / 256))
+    assert language_model.score_texts(rows.limit(0), rows.doc_id > 0).count() == 0
 
 
 def test_base_scores(spark):
