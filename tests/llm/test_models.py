@@ -235,3 +235,33 @@ def test_templates_learn_from_labelled_pages(spark):
         spark.createDataFrame(rows, "host string, template array<string>, blocked boolean")).collect()}
     assert found["h.net", "ads", "*"].purity > 0.7 > 0.2 > found["h.net", "news", "*"].purity
     assert found["h.net", "ads", "*"].branch == "/ads" and found["new.net",].branch == ""
+
+
+def test_pages_without_a_rule_are_judged_by_their_templates(spark):
+    names = [f"{a}{b}" for a in ("anna", "ben", "cleo", "dan", "eva", "finn") for b in "bcdfghjk"]
+    urls = [f"http://{host}/{part}/{name}/{end}" for host in ("a.com", "b.com", "c.net") for name in names
+            for part, end in (("ads", "x"), ("news", "x"), ("user", "spam"), ("user", "about"))]
+    rules = [("block", "com", "/ads/"), ("allow", "com", "/news/")]
+    rules += [("block", "a.com", f"/user/{name}/spam") for name in names[:20]]
+    rules += [("allow", "a.com", f"/user/{name}/about") for name in names[:20]]
+    urls += [None, "", urls[0], "http://c.net", "http://c.net/" + "x" * 100_000]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = url_filter.judge_urls(rows, rules).collect()
+    assert len(found) == len(urls)
+    for r in found:
+        kind = r.path.split("/")[1::2]
+        if kind in (["ads", "x"], ["user", "spam"]):
+            assert r.verdict == "block", r
+        elif kind in (["news", "x"], ["user", "about"]):
+            assert r.verdict == "allow", r
+    # Labelled pages of a.com under /user/*/spam: 20, all blocked, smoothed by the levels above, from all pages to the branch.
+    labelled = [(r.path.split("/")[1::2], r.verdict == "block") for r in found if r.host == "a.com" and r.rule]
+    everywhere = [r.verdict == "block" for r in found if r.rule]
+    share = (sum(everywhere) + 1) / (len(everywhere) + 2)
+    for branch in ([], ["user"], ["user", "spam"]):
+        under = [blocked for path, blocked in labelled if path[:len(branch)] == branch]
+        n, b = len(under), sum(under)
+        if abs(b - n * share) > url_filter.CLEAR * (n * share * (1 - share)) ** 0.5:
+            share = (b + url_filter.WEIGHT * share) / (n + url_filter.WEIGHT)
+    spam = [r for r in found if r.host == "a.com" and r.path.endswith("/spam") and not r.rule]
+    assert len(spam) == 28 and all(r.purity == pytest.approx(share) and r.branch == "/user/*/spam" for r in spam)
