@@ -29,6 +29,7 @@ CHUNK_BYTES = 4_000_000
 SHARE = 1 << 20  # a token is frequent if it is at least one in so many
 DEPTH = 5  # bytes in the longest context, 7 at most
 LOOKUP = 1 << 22  # so many of the most frequent runs are looked up where the text is read; others are joined
+SLICE = 1 << 19  # runs looked up at a time; sorting them is fastest while they fit into the processor's cache
 SLAB = 1 << 18  # runs worked out at a time
 _SUFFIX = 3  # contexts with the same last bytes are worked out together, shorter ones by the driver
 
@@ -46,13 +47,13 @@ def _chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
         yield part
 
 
-def _runs(texts: list[bytes], depth: int) -> Iterator[np.ndarray]:
+def _runs(texts: list[bytes], depth: int, size: int = CHUNK_BYTES) -> Iterator[np.ndarray]:
     """The run that ends at each byte and at each text's end, as numbers whose lowest byte is the last one."""
     data = np.frombuffer(b"".join(MARK * depth + t + MARK for t in texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     at = np.arange(sizes.sum()) + np.repeat(depth * np.arange(1, len(texts) + 1), sizes)
-    for k in range(0, len(at), CHUNK_BYTES):
-        place = at[k:k + CHUNK_BYTES]
+    for k in range(0, len(at), size):
+        place = at[k:k + size]
         runs = data[place].astype(np.uint64)
         for back in range(1, depth + 1):
             runs |= data[place - back].astype(np.uint64) << np.uint64(8 * back)
@@ -288,7 +289,7 @@ def score_texts(docs: DataFrame, learning: Column, doc_id: str = "doc_id", text:
         """Each text's log10 probability as far as its runs are looked up, and its other runs."""
         runs, log_prob = probabilities.value
         logs, others, places, begin = [], [], [], 0
-        for part in _runs(texts, depth):
+        for part in _runs(texts, depth, SLICE):
             distinct, at = np.unique(part, return_inverse=True)
             place = np.searchsorted(runs, distinct)
             found = np.append(runs, 0)[place] == distinct if len(runs) else np.zeros(len(distinct), bool)

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carbonledger.llm import language_model, pieces, simhash, toxicity, url_filter, vector_search
@@ -92,7 +93,7 @@ def tree_score(learnt, text, depth):
 
 @pytest.mark.parametrize(("depth", "lookup"), [(5, 1 << 22), (5, 40), (2, 0), (7, 1 << 22)])
 def test_scores_match_the_definition_of_the_context_tree(spark, monkeypatch, depth, lookup):
-    monkeypatch.setattr(language_model, "SLAB", 50)
+    monkeypatch.setattr(language_model, "SLICE", 30)
     texts = ["abab" * 12, "abba abab " * 5, None, "", "ünï", "ABAB", "zq", ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r.score for r in language_model.score_texts(rows, rows.doc_id < 5, depth=depth, lookup=lookup).collect()}
@@ -102,6 +103,18 @@ def test_scores_match_the_definition_of_the_context_tree(spark, monkeypatch, dep
         assert found[k] == pytest.approx(tree_score(plain[:5], text, depth), rel=1e-5)
 
 
+def test_slabs_are_cut_only_between_suffixes(monkeypatch):
+    monkeypatch.setattr(language_model, "SLAB", 4)
+    suffixes = [1] * 2 + [5] * 13 + [3] + [2] * 4 + [9] * 3 + [7]
+    runs = np.array([k << 32 | suffix << 8 for k, suffix in enumerate(suffixes)])
+    batches = [pa.RecordBatch.from_arrays([pa.array(runs[k:k + 3]), pa.array(runs[k:k + 3])], ["run", "learnt"])
+               for k in range(0, len(runs), 3)]
+    slabs = [found for found, _ in language_model._slabs(batches, 1)]
+    assert np.concatenate(slabs).tolist() == runs.tolist() and len(slabs) > 2
+    held = [set((found >> np.uint64(8) & np.uint64(255)).tolist()) for found in slabs]
+    assert sum(map(len, held)) == len(set().union(*held))
+
+
 def test_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(1, "abc")], "doc_id bigint, text string")
     assert language_model.score_texts(rows, rows.doc_id < 0).first().score == pytest.approx(4 * math.log10(1 / 256))
