@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 WIDTH = 64  # components, one for each bit of a plane
 MOST_PLANES = 28  # so that every distance fits in 64 bits

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 LONGEST = 5  # words of a phrase
 TRIGGER = 32  # one word in so many ends a chunk

@@ -1,10 +1,9 @@
-"""What the corpus operators share: table access, stored intermediate results, word splitting."""
+"""What the corpus operators share: table access and word splitting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonledger.session import scratch_path
 
 # One byte for each byte of a UTF-8 text: A-Z in lower case, and a space for every ASCII
 # character that is neither letter nor digit.  Bytes of non-ASCII characters stay.
@@ -26,14 +25,3 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
         spark.conf.set(rows, str(BATCH_ROWS))
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to the shared scratch folder and read again.
-
-    Cuts the lineage, so that a lost executor costs a re-read and not a recomputation.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

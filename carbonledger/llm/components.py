@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import stored
+from carbonledger.session import stored
 
 
 def _state(edges: DataFrame) -> tuple[int, int]:

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import WORD_BYTES, stored, table
+from carbonledger.llm.common import WORD_BYTES, table
+from carbonledger.session import stored
 
 LEAK_TYPE = ("struct<n_words:bigint,n_hit:bigint,items:array<string>,"
              "runs:array<struct<first_word:bigint,last_word:bigint,start:bigint,end:bigint>>>")

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 MARK = b"\xff"  # stands before and after a text; no UTF-8 text contains it
 CHUNK_BYTES = 4_000_000

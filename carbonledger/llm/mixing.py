@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 50_000  # documents of one source that are sorted together

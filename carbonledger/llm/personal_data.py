@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 KINDS = ("email", "ip", "card", "phone", "account", "name")
 _BEFORE_AT = string.ascii_letters + string.digits + "._%+-"

@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
 from carbonledger.llm.components import components
+from carbonledger.session import stored
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))  # first bit and number of bits
 HAMMING_BITS = 15  # a perfect code of radius 1 covers these bits of a block; anchors share the other bits

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import WORD_BYTES, stored, table
+from carbonledger.llm.common import WORD_BYTES, table
+from carbonledger.session import stored
 
 THRESHOLD = 0.7
 STEM = 4  # bytes of a word's beginning

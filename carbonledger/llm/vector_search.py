@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 BUCKET = 1024
 QUERY_BLOCK = 4096

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonledger.llm import decontamination, personal_data, pieces, simhash, toxicity
-from carbonledger.llm.common import stored, table
+from carbonledger.llm.common import table
+from carbonledger.session import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Warehouse load properties: idempotent reruns, day-by-day equals one range, export round trip."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from carbonledger.plans import stored
 from carbonledger.plans import warehouse as wh
 from carbonledger.plans.model import Footprint
-from carbonledger.session import scratch_path
+from carbonledger.session import checkpoint_root, scratch_path
 from tests.helpers import make_inputs, paris_file, purchase_row, trip_row
 
 
@@ -43,6 +45,16 @@ def test_interrupted_then_resumed_equals_clean(spark, small_inputs, loaded):
         assert same_rows(store.read(name), loaded.read(name)), name
 
 
+def test_a_load_leaves_no_temporary_rows(spark, small_inputs):
+    def files():
+        return {p for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if p.is_file()}
+
+    store, before = wh.Warehouse(spark, scratch_path(spark, "test-temporary")), files()
+    for _ in range(2):
+        wh.load(small_inputs, store, feeds=("purchase",))
+    assert {p for p in files() - before if "test-temporary" not in str(p)} == set()
+
+
 def test_two_windows_equal_one(spark, small_inputs, loaded):
     store = wh.Warehouse(spark, scratch_path(spark, "test-split"))
     wh.load(small_inputs, store, "2024-04-29", "2024-07-31")
