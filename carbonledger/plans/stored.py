@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carbonledger.plans import questions
 from carbonledger.plans.warehouse import TABLES, Warehouse
+from carbonledger.session import stored
 
 # The organisation's fixed list of questions, by number.
 QUESTIONS = {
@@ -46,10 +47,14 @@ class StoredFootprint:
         self.warehouse = warehouse
 
     def _measured(self, facts: str, dimension: str, key: str) -> DataFrame:
-        """Facts with their measures and their date; a NULL key is a key like any other."""
+        """Facts with their measures and their date; a NULL key is a key like any other.
+
+        They are joined once and stored, so that a question reads one table and no join is repeated for each.
+        """
         fact, measures = self.warehouse.read(facts), self.warehouse.read(dimension)
         days = self.warehouse.read("date_dimension").select("key_date", "paris_date")
-        return fact.join(measures, fact[key].eqNullSafe(measures[key])).drop(measures[key]).join(days, "key_date")
+        joined = fact.join(measures, fact[key].eqNullSafe(measures[key])).drop(measures[key]).join(days, "key_date")
+        return stored(joined, f"measured-{facts}")
 
     @cached_property
     def scored_trips(self) -> DataFrame:
@@ -87,5 +92,5 @@ def as_report(question: str, answer: DataFrame) -> DataFrame:
 
 def question_report(warehouse: Warehouse) -> DataFrame:
     """The answers to all questions, from the stored tables alone."""
-    stored = StoredFootprint(warehouse)
-    return reduce(DataFrame.unionByName, (as_report(name, ask(stored)) for name, ask in QUESTIONS.items()))
+    views = StoredFootprint(warehouse)
+    return reduce(DataFrame.unionByName, (as_report(name, ask(views)) for name, ask in QUESTIONS.items()))

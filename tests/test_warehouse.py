@@ -55,6 +55,12 @@ def test_a_load_leaves_no_temporary_rows(spark, small_inputs):
     assert {p for p in files() - before if "test-temporary" not in str(p)} == set()
 
 
+def test_questions_join_facts_once(spark, loaded):
+    views = stored.StoredFootprint(loaded)
+    assert "Join" not in views.scored_trips._jdf.queryExecution().optimizedPlan().toString()
+    assert views.scored_trips.count() == loaded.read("trip_dimension").count()
+
+
 def test_two_windows_equal_one(spark, small_inputs, loaded):
     store = wh.Warehouse(spark, scratch_path(spark, "test-split"))
     wh.load(small_inputs, store, "2024-04-29", "2024-07-31")
