@@ -58,6 +58,7 @@ class Vocabulary:
 
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=1)
+        self.sizes = {number: len(piece) for piece, (number, _) in self.scores.items()}  # in characters
         keys, ids, logs = [], [], []
         by_length: dict[int, list[str]] = {}
         for piece in self.scores:
@@ -224,8 +225,31 @@ def _with_bytes(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return out
 
 
-def encode_batch(texts: list[str | None], vocabulary: Vocabulary, n: int) -> list[tuple[np.ndarray, list[float]]]:
-    """Ids of each text's best encoding, and the log probabilities of its ``n`` best encodings."""
+def _by_segment(ids: list[int], segments: list[str], vocabulary: Vocabulary) -> list[list[int]]:
+    """The ids of an encoding of several segments, for each of them."""
+    out, rest = [], iter(ids)
+    for segment in segments:
+        own, left = [], len(segment)
+        while left:
+            own.append(next(rest))
+            left -= vocabulary.sizes.get(own[-1], 1)
+        out.append(own)
+    return out
+
+
+def _next_ways(near: tuple[int, ...], names: list[str], words: _Words, vocabulary: Vocabulary, n: int) -> tuple[list[float], list[dict[int, np.ndarray]]]:
+    """What the ``n`` best encodings of some words lose, and for all but the best the new ids of the words they change."""
+    segments = [names[k] for k in near]
+    ways = n_best(segments, vocabulary, n)
+    best = [words.ids_of(np.array([k])).tolist() for k in near]
+    # Of equally good encodings the search may have listed another one first.
+    others = [way for _, ids in ways if (way := _by_segment(ids, segments, vocabulary)) != best][:len(ways) - 1]
+    changes = [{k: np.array(new) for k, (new, old) in enumerate(zip(way, best, strict=True)) if new != old} for way in others]
+    return [ways[0][0] - score for score, _ in ways], changes
+
+
+def encodings(texts: list[str | None], vocabulary: Vocabulary, n: int) -> list[tuple[list[np.ndarray], list[float]]]:
+    """Ids and log probabilities of each text's ``n`` best encodings, best first."""
     index: dict[str, int] = defaultdict(count().__next__)
     docs = [np.array([*map(index.__getitem__, _SEGMENT.findall(f" {t}" if t else ""))], np.int64) for t in texts]
     names = list(index)
@@ -235,22 +259,35 @@ def encode_batch(texts: list[str | None], vocabulary: Vocabulary, n: int) -> lis
         docs = [np.array([index[p] for k in doc.tolist() for p in parts.get(k, (names[k],))], np.int64) for doc in docs]
         names = list(index)
     words = _Words(names, vocabulary)
-    out, losses = [], {}
+    out, found = [], {}
     for doc in docs:
-        total = float(words.total[doc].sum())
-        scores = [total]
+        total, best = float(words.total[doc].sum()), words.ids_of(doc)
+        scores, ways = [total], [best]
         if n > 1 and len(doc):
             # The n best encodings differ from the best only in the n - 1 words that lose least by it.
-            near = doc if len(doc) < n else doc[np.argpartition(words.behind[doc], n - 2)[:n - 1]]
-            near = tuple(sorted(near.tolist()))
-            if near not in losses:
-                ways = n_best([names[k] for k in near], vocabulary, n)
-                losses[near] = [ways[0][0] - score for score, _ in ways]
-            scores = [total - loss for loss in losses[near]]
-        out.append((_with_bytes(words.ids_of(doc), vocabulary), scores))
+            at = np.arange(len(doc)) if len(doc) < n else np.argpartition(words.behind[doc], n - 2)[:n - 1]
+            at = at[np.argsort(doc[at], kind="stable")]
+            near = tuple(doc[at].tolist())
+            if near not in found:
+                found[near] = _next_ways(near, names, words, vocabulary, n)
+            losses, changes = found[near]
+            scores = [total - loss for loss in losses]
+            ends = np.cumsum(words.count[doc])
+            for change in changes:
+                pieces, done = [], 0
+                for place, new in sorted((int(at[k]), new) for k, new in change.items()):
+                    pieces += [best[done:ends[place] - words.count[doc[place]]], new]
+                    done = ends[place]
+                ways.append(np.concatenate([*pieces, best[done:]]))
+        out.append(([_with_bytes(ids, vocabulary) for ids in ways], scores))
     return out
 
 
+def encode_batch(texts: list[str | None], vocabulary: Vocabulary, n: int) -> list[tuple[np.ndarray, list[float]]]:
+    """As ``encodings``, with the ids of the best one alone."""
+    return [(ways[0], scores) for ways, scores in encodings(texts, vocabulary, n)]
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in parts of about ``_SLICE`` bytes; a longer text is a part of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -261,14 +298,14 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def encode(spark: SparkSession, text: str, vocabulary: Vocabulary, n: int = 3) -> Column:
     """Struct of ``ids``, ``scores``, the log probabilities of the ``n`` best encodings (fewer, if there are fewer),
-    and ``exact``, which tells that the ids decode to the same text.
+    ``exact``, which tells that the ids decode to the same text, and ``next_ids``, the ids of the second and further encodings.
 
     A null or empty text has no ids and the single score 0.  White space and characters outside the
     vocabulary are kept exactly.
     """
     sent = spark.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("struct<ids:array<int>,scores:array<double>,exact:boolean>")
+    @F.arrow_udf("struct<ids:array<int>,scores:array<double>,exact:boolean,next_ids:array<array<int>>>")
     def of(texts: pa.Array) -> pa.Array:
         parts = [_encoded_slice(part.to_pylist(), sent.value, n) for part in _slices(texts)]
         return pa.concat_arrays(parts) if parts else _encoded_slice([], sent.value, n)
@@ -277,13 +314,18 @@ def encode(spark: SparkSession, text: str, vocabulary: Vocabulary, n: int = 3) -
 
 
 def _encoded_slice(texts: list[str | None], vocabulary: Vocabulary, n: int) -> pa.StructArray:
-    rows = encode_batch(texts, vocabulary, n)
-    exact = [decode_ids(ids, vocabulary.decoded) == (t or "") for t, (ids, _) in zip(texts, rows, strict=True)]
-    offsets = np.cumsum([0] + [len(ids) for ids, _ in rows]).astype(np.int32)
-    ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in rows)]).astype(np.int32)
+    rows = encodings(texts, vocabulary, n)
+    exact = [decode_ids(ways[0], vocabulary.decoded) == (t or "") for t, (ways, _) in zip(texts, rows, strict=True)]
+    others = np.cumsum([0] + [len(ways) - 1 for ways, _ in rows]).astype(np.int32)
     return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(offsets, ids), pa.array([s for _, s in rows], pa.list_(pa.float64())),
-         pa.array(exact, pa.bool_())], ["ids", "scores", "exact"])
+        [_lists([ways[0] for ways, _ in rows]), pa.array([s for _, s in rows], pa.list_(pa.float64())), pa.array(exact, pa.bool_()),
+         pa.ListArray.from_arrays(others, _lists([ids for ways, _ in rows for ids in ways[1:]]))],
+        ["ids", "scores", "exact", "next_ids"])
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32))
 
 
 def decode_ids(ids: np.ndarray, decoded: list[bytes]) -> str:
@@ -303,11 +345,15 @@ def decode(spark: SparkSession, ids: str, vocabulary: Vocabulary) -> Column:
 
 
 def encoded(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", n: int = 3) -> DataFrame:
-    """(doc_id, ids, n_pieces, scores, exact) for every row; ``exact`` tells that the ids decode to the same text."""
+    """(doc_id, ids, n_pieces, scores, exact, next_ids) for every row.
+
+    ``exact`` tells that the ids decode to the same text.  ``next_ids`` holds the ids of the second and further encodings,
+    whose log probabilities follow that of the best in ``scores``.
+    """
     spark, vocabulary = docs.sparkSession, Vocabulary.load(model)
     rows = docs.select(F.col(doc_id), F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "e", encode(spark, "text", vocabulary, n))
-    return rows.select(doc_id, "e.ids", F.size("e.ids").alias("n_pieces"), "e.scores", "e.exact")
+    return rows.select(doc_id, "e.ids", F.size("e.ids").alias("n_pieces"), "e.scores", "e.exact", "e.next_ids")
 
 
 def default_model() -> str:
@@ -315,5 +361,5 @@ def default_model() -> str:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as piece ids, with the scores of its three best encodings."""
+    """Every document's three best encodings as piece ids, with their scores."""
     return encoded(table(spark, folder, "documents"), default_model())

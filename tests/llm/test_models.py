@@ -155,6 +155,16 @@ def test_best_encodings_match_all_ways(vocabulary, text):
     assert b"".join(vocabulary.decoded[k] for k in ids)[1:].decode() == text
 
 
+@pytest.mark.parametrize("text", ["hello worlds", "a  b\n c", "é the 漢字 é", "the the th", "\n", "", "word " * 40 + "x"])
+def test_all_listed_encodings_have_ids(vocabulary, text):
+    (ways, scores), = pieces.encodings([text], vocabulary, 4)
+    assert len(ways) == len(scores) == len({tuple(ids.tolist()) for ids in ways})
+    log = {number: log for number, log in vocabulary.scores.values()}
+    for ids, score in zip(ways, scores, strict=True):
+        assert pieces.decode_ids(ids, vocabulary.decoded) == text
+        assert sum(log.get(k, vocabulary.unknown) for k in ids.tolist()) == pytest.approx(score)
+
+
 def test_long_words_are_cut_where_no_piece_crosses(vocabulary, monkeypatch):
     texts = ["日本語の文章です。" * 60 + "the end", "word" * 100 + "中文the " + "é中" * 200]
     found = pieces.encode_batch(texts, vocabulary, 3)
@@ -171,6 +181,7 @@ def test_encoding_round_trip(spark, vocabulary):
     rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id int, text string, ids int")
     found = pieces.encoded(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
     assert len(found) == len(texts) and all(r.exact for r in found)
+    assert all(len(r.next_ids) == len(r.scores) - 1 for r in found)
 
 
 @pytest.mark.parametrize("spread", [0.0, 1.5])
