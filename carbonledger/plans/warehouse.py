@@ -219,12 +219,12 @@ def refresh_totals(warehouse: Warehouse, rows: DataFrame) -> None:
     """
     day = F.coalesce(F.col("file_date").cast("string"), F.lit("")).alias("delivered")
     trips = dashboard.trip_rows(rows, day)
-    # One file for each load, so that a day is stored whole or not at all.
-    warehouse.append_new("dashboard_totals_by_day", dashboard.totals(trips, "delivered").coalesce(1), ["delivered"])
+    # Each day is written by one task, so that it is stored whole or not at all.
+    warehouse.append_new("dashboard_totals_by_day", dashboard.totals(trips, "delivered").repartition("delivered"), ["delivered"])
     touched = trips.select("annee", "mois").distinct()
     months = warehouse.read("dashboard_totals_by_day").join(F.broadcast(touched), ["annee", "mois"], "left_semi")
     merged = months.groupBy(*dashboard.TOTAL_KEYS).agg(F.sum("n_trips").alias("n_trips"), F.sum("total_ges").alias("total_ges"))
-    warehouse.replace_partitions("dashboard_totals", merged.coalesce(1), "annee", "mois")
+    warehouse.replace_partitions("dashboard_totals", merged.repartition("annee", "mois"), "annee", "mois")
 
 
 def dashboard_totals(warehouse: Warehouse) -> DataFrame:
