@@ -30,8 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carbonledger.operators import star
 from carbonledger.plans.model import Footprint
-from carbonledger.plans.warehouse import Warehouse
+from carbonledger.plans.warehouse import Warehouse, with_holders
 from carbonledger.schemas import PURCHASE_FEED, TRIP_FEED
+from carbonledger.session import temporary_tables
 from carbonledger.sources.tables import Inputs
 
 TRIP_STREAM_COLUMNS = ["id_mission", "id_personnel", "paris_date", "transport", "distance_km", "ges"]
@@ -65,36 +66,37 @@ PURCHASE_STREAM = StreamSpec("purchase", "purchase_feed", "id_materielinfo", "eq
 def process_batch(batch: DataFrame, batch_id: int, inputs: Inputs, store: Warehouse,
                   spec: StreamSpec) -> None:
     """Clean, score and append one micro-batch; safe to replay."""
-    batch = batch.persist()
-    try:
-        fp = Footprint(inputs.with_frames(**{spec.table: batch}))
-        if spec.feed == "trip":
-            read, scoring = fp.trips_read, fp.trip_scoring
-            dimension = star.trip_dimension
-            facts = star.trip_facts
-        else:
-            read, scoring = fp.purchases_read, fp.purchase_scoring
-            dimension = star.equipment_dimension
-            facts = star.purchase_facts
-        rows = scoring.rows.persist()
-        taken = store.read(spec.taken)
-        if taken is not None:
-            known = taken.filter(F.col("batch_id") != batch_id).join(rows.select(spec.key), spec.key, "left_semi")
-            rows = rows.join(known.select(spec.key), spec.key, "left_anti")
-        store.append_new(spec.taken, rows.select(spec.key, F.lit(batch_id).cast("bigint").alias("batch_id")), [spec.key])
-        scored = rows.filter(F.col("reject_reason").isNull())
+    fp = Footprint(inputs.with_frames(**{spec.table: batch}))
+    if spec.feed == "trip":
+        read, scoring = fp.trips_read, fp.trip_scoring
+        dimension = star.trip_dimension
+        facts = star.trip_facts
+    else:
+        read, scoring = fp.purchases_read, fp.purchase_scoring
+        dimension = star.equipment_dimension
+        facts = star.purchase_facts
+    tables = (spec.taken, spec.dimension, spec.sink, spec.facts)
+    with temporary_tables(store.spark) as keep:
+        rows = keep(scoring.rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        rows = with_holders(store, rows, spec.key, tables, "batch_id")
+        if any(store.exists(name) for name in tables):
+            rows = keep(rows)
+        rows = rows.filter(~F.col(f"in_{spec.taken}") | (F.col("known_batch_id") == batch_id))
+
+        def new(name: str) -> DataFrame:
+            return rows.filter(~F.col(f"in_{name}"))
+
+        scored = F.col("reject_reason").isNull()
+        store.append(spec.taken, new(spec.taken).select(spec.key, "batch_id"))
         time_rejects = read.rejects.select("source_file", "record_id", "reason", "file_date")
-        score_rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
+        score_rejects = rows.filter(~scored).select(
             "source_file", F.col(spec.key).alias("record_id"), F.col("reject_reason").alias("reason"),
             "file_date")
         rejects = time_rejects.unionByName(score_rejects).withColumn("batch_id", F.lit(batch_id))
         store.replace_partitions(spec.rejects, rejects, "batch_id")
-        store.append_new(spec.dimension, dimension(scored))
-        store.append_new(spec.sink, scored.select(*spec.columns, "file_date"))
-        store.append_new(spec.facts, facts(rows))
-        scoring.rows.unpersist()
-    finally:
-        batch.unpersist()
+        store.append(spec.dimension, dimension(new(spec.dimension).filter(scored)))
+        store.append(spec.sink, new(spec.sink).filter(scored).select(*spec.columns, "file_date"))
+        store.append(spec.facts, facts(new(spec.facts)))
 
 
 def start_scoring_stream(spark: SparkSession, inputs: Inputs, landing: str, store: Warehouse,
