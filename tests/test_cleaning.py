@@ -75,3 +75,10 @@ def test_staff_dimension_rules(spark):
     assert staff[("KeyPers_Paris_1", "PARIS")].birth_date == dt.date(1981, 1, 1)
     assert staff[("KeyPers_Paris_1", "LONDON")].role == "Ingénieur Data"
     assert staff[("KeyPers_Paris_2", "PARIS")].role is None
+
+
+def test_rows_are_not_sorted_before_they_meet_by_id(spark):
+    read = read_trips(make_inputs(spark, trips=[trip_row("M1", "2024-06-03 09:00:00", paris_file("20240603"))]))
+    plan = read.chosen._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("hashpartitioning(id_mission")[-1].split("BroadcastExchange")[0]
+    assert "Scan" in before_shuffle and "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
