@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carbonledger.plans.model import Footprint
+from carbonledger.session import stored
 
 USUAL = 3.5  # robust scores up to this are no news
 NORMAL = 0.6745  # makes the median deviation of normally distributed values comparable to their standard deviation
@@ -18,7 +19,8 @@ def employee_journeys(fp: Footprint, max_gap_hours: int = 48) -> DataFrame:
     A trip without an employee is a journey of its own.  Trips are ordered within each employee and month, and only one
     row for each month is carried on to the next, so an employee with very many trips is split over tasks.
     """
-    trips = fp.scored_trips.select("id_personnel", "id_mission", "paris_time", "ges", F.trunc("paris_time", "month").alias("month"))
+    trips = stored(fp.scored_trips.select("id_personnel", "id_mission", "paris_time", "ges",
+                                          F.trunc("paris_time", "month").alias("month")), "journeys")
     known = trips.filter("id_personnel IS NOT NULL")
     in_month = Window.partitionBy("id_personnel", "month").orderBy("paris_time", "id_mission")
     by_month = Window.partitionBy("id_personnel").orderBy("month")
