@@ -13,9 +13,9 @@ import math
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,9 @@ from carbonledger.llm.common import table
 _SEGMENT = re.compile(r" *[^ \n]+| +|\n")
 _BASE = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
 _SHIFT = 42
-_PAIRS = 50_000  # segments times positions that are worked on at once
-_SLICE = 8_000_000  # bytes of text that are encoded at once
+_PAIRS = 10_000  # segments times positions that are worked on at once
+_SLICE = 8_000_000  # bytes of text whose words are encoded at once
+_TEXTS = 100  # texts whose ids are held before they are packed
 _LONG = 256  # characters; longer segments, such as Chinese paragraphs, are cut further
 NONE = -np.inf
 
@@ -248,18 +249,18 @@ def _next_ways(near: tuple[int, ...], names: list[str], words: _Words, vocabular
     return [ways[0][0] - score for score, _ in ways], changes
 
 
-def encodings(texts: list[str | None], vocabulary: Vocabulary, n: int) -> list[tuple[list[np.ndarray], list[float]]]:
+def encodings(texts: Iterable[str | None], vocabulary: Vocabulary, n: int) -> Iterator[tuple[list[np.ndarray], list[float]]]:
     """Ids and log probabilities of each text's ``n`` best encodings, best first."""
     index: dict[str, int] = defaultdict(count().__next__)
-    docs = [np.array([*map(index.__getitem__, _SEGMENT.findall(f" {t}" if t else ""))], np.int64) for t in texts]
+    docs = [np.array([*map(index.__getitem__, _SEGMENT.findall(f" {t}" if t else ""))], np.int32) for t in texts]
     names = list(index)
     parts = {k: vocabulary.cut(name) for k, name in enumerate(names) if len(name) > _LONG}
     if parts:
         index = defaultdict(count().__next__)
-        docs = [np.array([index[p] for k in doc.tolist() for p in parts.get(k, (names[k],))], np.int64) for doc in docs]
+        docs = [np.array([index[p] for k in doc.tolist() for p in parts.get(k, (names[k],))], np.int32) for doc in docs]
         names = list(index)
-    words = _Words(names, vocabulary)
-    out, found = [], {}
+    del index
+    words, found = _Words(names, vocabulary), {}
     for doc in docs:
         total, best = float(words.total[doc].sum()), words.ids_of(doc)
         scores, ways = [total], [best]
@@ -279,8 +280,7 @@ def encodings(texts: list[str | None], vocabulary: Vocabulary, n: int) -> list[t
                     pieces += [best[done:ends[place] - words.count[doc[place]]], new]
                     done = ends[place]
                 ways.append(np.concatenate([*pieces, best[done:]]))
-        out.append(([_with_bytes(ids, vocabulary) for ids in ways], scores))
-    return out
+        yield [_with_bytes(ids, vocabulary) for ids in ways], scores
 
 
 def encode_batch(texts: list[str | None], vocabulary: Vocabulary, n: int) -> list[tuple[np.ndarray, list[float]]]:
@@ -307,14 +307,18 @@ def encode(spark: SparkSession, text: str, vocabulary: Vocabulary, n: int = 3) -
 
     @F.arrow_udf("struct<ids:array<int>,scores:array<double>,exact:boolean,next_ids:array<array<int>>>")
     def of(texts: pa.Array) -> pa.Array:
-        parts = [_encoded_slice(part.to_pylist(), sent.value, n) for part in _slices(texts)]
-        return pa.concat_arrays(parts) if parts else _encoded_slice([], sent.value, n)
+        parts = [_encoded_slice(part, sent.value, n) for part in _slices(texts)]
+        return pa.concat_arrays(parts) if parts else _encoded_slice(texts, sent.value, n)
 
     return of.asNondeterministic()(F.col(text))
 
 
-def _encoded_slice(texts: list[str | None], vocabulary: Vocabulary, n: int) -> pa.StructArray:
-    rows = encodings(texts, vocabulary, n)
+def _encoded_slice(texts: pa.Array, vocabulary: Vocabulary, n: int) -> pa.StructArray:
+    rows = encodings((t.as_py() for t in texts), vocabulary, n)
+    return pa.concat_arrays([_packed(texts[k:k + _TEXTS].to_pylist(), [*islice(rows, _TEXTS)], vocabulary) for k in range(0, max(len(texts), 1), _TEXTS)])
+
+
+def _packed(texts: list[str | None], rows: list[tuple[list[np.ndarray], list[float]]], vocabulary: Vocabulary) -> pa.StructArray:
     exact = [decode_ids(ways[0], vocabulary.decoded) == (t or "") for t, (ways, _) in zip(texts, rows, strict=True)]
     others = np.cumsum([0] + [len(ways) - 1 for ways, _ in rows]).astype(np.int32)
     return pa.StructArray.from_arrays(

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +177,19 @@ def test_long_words_are_cut_where_no_piece_crosses(vocabulary, monkeypatch):
     assert pieces.decode_ids(ids, vocabulary.decoded) == "漢字仮名交じり文" * 50_000
 
 
+def test_many_texts_are_encoded_in_little_memory(vocabulary):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(3, 9))) for _ in range(2_000)]
+    texts = pa.array([" ".join(rng.choices(words, k=1_000)) for _ in range(1_000)])
+    tracemalloc.start()
+    try:
+        for part in pieces._slices(texts):
+            pieces._encoded_slice(part, vocabulary, 3)
+        assert tracemalloc.get_traced_memory()[1] < 90_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_encoding_round_trip(spark, vocabulary):
     texts = [None, "", "  two  spaces ", "▁▁ \x00 \x7f 😀 日本語\r\n", "x" * 20_000, "word " * 5_000, "same", "same"]
     rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id int, text string, ids int")
